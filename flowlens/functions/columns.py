@@ -59,6 +59,14 @@ def verdict_label(prediction: Column) -> Column:
             .when(prediction == 1, F.lit("attack")))
 
 
+WHITESPACE = " \t\n\r\f\u000b"
+
+
+def strip_ws(text: Column) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.btrim(text, F.lit(WHITESPACE))
+
+
 def parse_iso_time(text: Column) -> Column:
     """ISO-8601 text with an offset, with or without a fraction; null if unparsable."""
     return F.try_to_timestamp(text, F.lit(ISO_READ_FORMAT))
@@ -81,4 +89,4 @@ def floor_time(ts: Column, bucket_seconds: int) -> Column:
 
 
 __all__ = ["service_for_port", "state_flag", "land_flag", "binary_label", "verdict_label",
-           "parse_iso_time", "iso_text", "floor_time", "ISO_WRITE_FORMAT"]
+           "parse_iso_time", "iso_text", "strip_ws", "floor_time", "ISO_WRITE_FORMAT"]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.functions.columns import parse_iso_time, verdict_label
+from flowlens.functions.columns import parse_iso_time, strip_ws, verdict_label
 from flowlens.schemas import LOG_COLUMNS, LOG_SCHEMA, LOG_TEXT_FIELDS
 
 # Every field is read as JSON text first, so a wrongly typed value nulls only
@@ -34,7 +34,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     Input columns: ``line_id``, ``line``.  Output: the log columns plus ``line``
     and ``status``."""
     parsed = F.from_json(F.col("line"), _TEXT_SCHEMA, _OPTIONS)
-    text = F.trim(F.col("line"))
+    text = strip_ws(F.col("line"))
     blank = F.coalesce(text == F.lit(""), F.lit(True))
     broken = (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()
               | ~text.startswith("{") | ~text.endswith("}"))
