@@ -77,3 +77,43 @@ def is_local(path: str) -> bool:
 def table_path(data_dir: str, table: str) -> str:
     """Location of one Parquet table in a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    try:
+        fs, jpath = _hadoop_fs(spark, path)
+        return bool(fs.exists(jpath))
+    except Exception:
+        return os.path.exists(local_path(path))
+
+
+def path_signature(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, to detect changed inputs."""
+    try:
+        fs, jpath = _hadoop_fs(spark, path)
+        status = fs.getFileStatus(jpath)
+        size = fs.getContentSummary(jpath).getLength()
+        return f"{size}:{status.getModificationTime()}"
+    except Exception:
+        st = os.stat(local_path(path))
+        return f"{st.st_size}:{int(st.st_mtime * 1000)}"
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file (overwriting)."""
+    try:
+        fs, jpath = _hadoop_fs(spark, path)
+        out = fs.create(jpath, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+    except Exception:
+        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
+        with open(local_path(path), "w", encoding="utf-8") as fh:
+            fh.write(text)
