@@ -117,3 +117,21 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
         with open(local_path(path), "w", encoding="utf-8") as fh:
             fh.write(text)
+
+
+def write_single_parquet(spark: SparkSession, df, target_file: str) -> str:
+    """Write a small DataFrame as one Parquet file at exactly ``target_file``.
+
+    Spark writes into a hidden (underscore) folder beside the target, which
+    file sources ignore; the part file is then renamed into place, so the
+    file appears complete in one step.  The hidden folder, made by this call,
+    is removed afterwards."""
+    parent = target_file.rsplit("/", 1)[0]
+    tmp = f"{parent}/_tmp-{uuid.uuid4().hex}"
+    df.coalesce(1).write.mode("overwrite").parquet(tmp)
+    fs, jtmp = _hadoop_fs(spark, tmp)
+    jvm = spark.sparkContext._jvm
+    parts = [s.getPath() for s in fs.listStatus(jtmp) if s.getPath().getName().endswith(".parquet")]
+    fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target_file))
+    fs.delete(jtmp, True)
+    return target_file
