@@ -79,6 +79,9 @@ SELECT time_bucket(INTERVAL 1 HOUR, captured_at) AS hour, count(*) AS total,
        count(*) FILTER (WHERE prediction = 1) AS attacks, count(*) FILTER (WHERE prediction = 0) AS normal,
        100.0 * count(*) FILTER (WHERE prediction = 1) / count(*) AS attack_rate_pct
 FROM log_rows WHERE captured_at IS NOT NULL GROUP BY 1""")
+STREAM_VERDICTS_BY_PROTOCOL_SQL = _with_rows("""
+SELECT protocol_type, verdict, count(*) AS count FROM log_rows
+WHERE protocol_type IS NOT NULL AND verdict IS NOT NULL GROUP BY 1, 2""")
 PREDICTION_LOG_QUALITY_SQL = f"""
 WITH log_rows AS ({LOG_ROWS_SQL.replace('SELECT line_id,', 'SELECT line_id, line,', 1)})
 SELECT (SELECT count(*) FROM prediction_lines) AS lines,
