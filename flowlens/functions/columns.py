@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.schemas import ISO_READ_FORMAT, ISO_WRITE_FORMAT
@@ -59,6 +59,16 @@ def verdict_label(prediction: Column) -> Column:
             .when(prediction == 1, F.lit("attack")))
 
 
+def with_parsed(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``value`` (typically a parsed JSON or CSV struct) as column ``name``,
+    computed once per row.
+
+    The value is produced by a one-element ``explode``.  A filter on anything
+    derived from it then stays above the generator, instead of being pushed
+    below the projection with the parse inlined into every reference."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 WHITESPACE = " \t\n\r\f\u000b"
 
 
@@ -89,4 +99,4 @@ def floor_time(ts: Column, bucket_seconds: int) -> Column:
 
 
 __all__ = ["service_for_port", "state_flag", "land_flag", "binary_label", "verdict_label",
-           "parse_iso_time", "iso_text", "strip_ws", "floor_time", "ISO_WRITE_FORMAT"]
+           "parse_iso_time", "iso_text", "strip_ws", "with_parsed", "floor_time", "ISO_WRITE_FORMAT"]

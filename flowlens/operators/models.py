@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 # Forest settings of the live scorer.
 FOREST_PARAMS = {"numTrees": 100, "maxDepth": 15, "seed": 42}
+# Execution settings that change speed, not the fitted trees: node ids are
+# cached (and checkpointed to the shared checkpoint folder every 10
+# iterations) instead of re-walking every tree for every row, and more nodes
+# are split per pass over the data.
+FOREST_EXECUTION = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 
 
 def random_forest(features_col: str = "features", label_col: str = "label", **params) -> RandomForestClassifier:
     """Random forest with Gini impurity, 32 bins, bootstrap and automatic feature subsets."""
-    p = {**FOREST_PARAMS, **params}
+    p = {**FOREST_PARAMS, **FOREST_EXECUTION, **params}
     return RandomForestClassifier(featuresCol=features_col, labelCol=label_col, **p)
 
 

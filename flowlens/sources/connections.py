@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import binary_label
+from flowlens.functions.columns import binary_label, with_parsed
 from flowlens.schemas import CONNECTION_COLUMNS, CONNECTION_FIELD_COUNT
 
 # Positions of the connection layout.
@@ -43,7 +43,7 @@ def _field_values(line: Column) -> Column:
 def classify_connection_lines(lines: DataFrame) -> DataFrame:
     """Tag connection lines ``empty``, ``field_count``, ``bad_value`` or ``valid``
     and parse the typed fields.  Input: ``line_id``, ``source_file``, ``line``."""
-    df = lines.withColumn("_v", _field_values(F.col("line")))
+    df = with_parsed(lines, _field_values(F.col("line")), "_v")
     v = F.col("_v")
     numeric = F.concat(F.slice(v, 1, 1), F.slice(v, 5, 37))
     integer = F.concat(F.slice(v, 7, 3), F.slice(v, 43, 1))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.functions.columns import parse_iso_time, strip_ws, verdict_label
+from flowlens.functions.columns import parse_iso_time, strip_ws, verdict_label, with_parsed
 from flowlens.schemas import LOG_COLUMNS, LOG_SCHEMA, LOG_TEXT_FIELDS
 
 # Every field is read as JSON text first, so a wrongly typed value nulls only
@@ -38,7 +38,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     blank = F.coalesce(text == F.lit(""), F.lit(True))
     broken = (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()
               | ~text.startswith("{") | ~text.endswith("}"))
-    df = lines.select("line_id", "line", parsed.alias("_j"))
+    df = with_parsed(lines.select("line_id", "line"), parsed, "_j")
     prediction = _as_int(F.col("_j.prediction"))
     return df.select(
         "line_id",
