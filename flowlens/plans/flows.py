@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.columns import floor_time
 from flowlens.operators import flows as flow_ops
 from flowlens.session import run_folder, table_path
 from flowlens.sources import flow_records as record_io
@@ -100,6 +101,19 @@ SELECT service, flag, count(*) AS flows, CAST(sum(src_bytes + dst_bytes) AS BIGI
 FROM ({DIRECTED_FLOWS_SQL}) GROUP BY service, flag
 """
 
+PACKET_ADMISSION_REPORT_SQL = """
+SELECT count(*) AS packets, count(*) FILTER (WHERE ok) AS admitted, count(*) FILTER (WHERE NOT ok) AS dropped
+FROM (SELECT packet_id, bool_or(ts IS NOT NULL AND src_ip IS NOT NULL AND dst_ip IS NOT NULL AND sport IS NOT NULL
+                                AND dport IS NOT NULL AND transport IS NOT NULL AND length IS NOT NULL) AS ok
+      FROM packet_headers GROUP BY packet_id)
+"""
+
+FLOW_STATE_TIMELINE_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, captured_at) AS hour, flag, count(*) AS flows,
+       CAST(sum(src_bytes + dst_bytes) AS BIGINT) AS bytes
+FROM ({DIRECTED_FLOWS_SQL}) GROUP BY 1, 2
+"""
+
 
 def _packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return packet_io.read_packets(spark, table_path(data_dir, "packet_headers"))
@@ -160,6 +174,19 @@ def service_flag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_ops.service_flag_matrix(packet_io.admit(_packets(spark, data_dir)))
 
 
+def packet_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: distinct packets received, admitted to flow assembly and dropped."""
+    return packet_io.admission_report(_packets(spark, data_dir))
+
+
+def flow_state_timeline(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Directed flows and bytes per epoch-aligned hour (by closing time) and state flag."""
+    flows = flow_ops.directed_flows(packet_io.admit(_packets(spark, data_dir)))
+    return (flows.groupBy(floor_time(F.col("captured_at"), bucket_seconds).alias("hour"), "flag")
+            .agg(F.count(F.lit(1)).alias("flows"),
+                 F.sum(F.col("src_bytes") + F.col("dst_bytes")).cast("long").alias("bytes")))
+
+
 def flow_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write directed flows as sensor JSON-lines files and read the folder back as text fields."""
     out = run_folder(spark, "flow-export") + "/flows"
@@ -168,6 +195,6 @@ def flow_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_io.read_flow_json_text(spark, out)
 
 
-__all__ = ["packet_admission", "flow_sessions", "flow_tcp_counters", "flow_assembly_batch",
-           "two_way_flows", "service_flag_matrix", "flow_json_export", "assemble_flow_table",
-           "report_admission", "F"]
+__all__ = ["packet_admission", "packet_admission_report", "flow_sessions", "flow_tcp_counters",
+           "flow_assembly_batch", "two_way_flows", "service_flag_matrix", "flow_state_timeline",
+           "flow_json_export", "assemble_flow_table", "report_admission"]
