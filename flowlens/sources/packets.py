@@ -11,17 +11,30 @@ ADMITTED_COLUMNS = ["packet_id", "ts", "src_ip", "sport", "dst_ip", "dport", "pr
                     "length", "mf", *TCP_BITS]
 
 
-def read_packets(spark: SparkSession, path: str) -> DataFrame:
-    """Read packet headers (Parquet) with the fixed packet schema."""
-    return spark.read.schema(PACKET_SCHEMA).parquet(path)
+# Reader options per file format.  JSON and CSV carry times as ISO-8601 text;
+# CSV files have a header row.
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "mode": "PERMISSIVE"},
+    "csv": {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "mode": "PERMISSIVE"},
+}
 
 
-def read_packet_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Watch a folder of packet-header Parquet files as a stream."""
-    reader = spark.readStream.schema(PACKET_SCHEMA)
+def read_packets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read packet headers with the fixed packet schema from Parquet, JSON lines or CSV.
+
+    A value that does not fit its column reads as null, so the admission rule
+    drops such packets instead of failing the job."""
+    return spark.read.schema(PACKET_SCHEMA).options(**_FORMAT_OPTIONS[fmt]).format(fmt).load(path)
+
+
+def read_packet_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Watch a folder of packet-header files (Parquet, JSON lines or CSV) as a stream."""
+    reader = spark.readStream.schema(PACKET_SCHEMA).options(**_FORMAT_OPTIONS[fmt]).format(fmt)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.load(path)
 
 
 def admissible(df: DataFrame | None = None) -> Column:

@@ -160,3 +160,18 @@ def test_json_export_round_trip(spark, small_dir):
     back = text.withColumn("captured_at", F.to_timestamp("captured_at"))
     flows = jobs.flow_assembly_batch(spark, small_dir).drop("flow_id")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, flows.collect()))
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_packet_files_in_text_formats(spark, small_dir, scratch, fmt):
+    p = pio.read_packets(spark, f"{small_dir}/packet_headers.parquet")
+    out = f"{scratch}/packets-{fmt}"
+    text = p.withColumn("ts", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"))
+    if fmt == "json":
+        text.write.json(out)
+    else:
+        text.write.option("header", "true").csv(out)
+    back = pio.read_packets(spark, out, fmt)
+    a = ops.directed_flows(pio.admit(p)).collect()
+    b = ops.directed_flows(pio.admit(back)).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
