@@ -150,10 +150,10 @@ def assemble_flow_table(spark: SparkSession, packets: DataFrame, output: str,
 
     The admission counts are written next to the flows as ``<output>_admission``."""
     report = packet_io.admission_report(packets)
-    report.write.mode("overwrite").parquet(output + "_admission")
+    report.write.parquet(output + "_admission")
     admitted = packet_io.admit(packets)
     flows = flow_ops.two_way_flows(admitted) if two_way else flow_ops.directed_flows(admitted)
-    flows.write.mode("overwrite").parquet(output)
+    flows.write.parquet(output)
     log.info("flow table written to %s", output)
     return spark.read.parquet(output)
 

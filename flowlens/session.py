@@ -128,7 +128,7 @@ def write_single_parquet(spark: SparkSession, df, target_file: str) -> str:
     is removed afterwards."""
     parent = target_file.rsplit("/", 1)[0]
     tmp = f"{parent}/_tmp-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("overwrite").parquet(tmp)
+    df.coalesce(1).write.parquet(tmp)
     fs, jtmp = _hadoop_fs(spark, tmp)
     jvm = spark.sparkContext._jvm
     parts = [s.getPath() for s in fs.listStatus(jtmp) if s.getPath().getName().endswith(".parquet")]

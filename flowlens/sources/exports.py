@@ -20,7 +20,8 @@ def write_history_csv(rows: DataFrame, path: str) -> None:
     The input is a bounded history window (the dashboard's newest rows), so
     gathering it into a single file is safe.  Times are ISO-8601 UTC text with
     six fraction digits; nulls are empty fields; fields holding a comma, quote
-    or line break are quoted with inner quotes doubled."""
+    or line break are quoted with inner quotes doubled.  An existing ``path`` is
+    never replaced."""
     text = rows.select(
         *[iso_text(F.col(c)).alias(c) if c == "captured_at" else F.col(c).cast("string").alias(c)
           for c in EXPORT_COLUMNS],
@@ -28,7 +29,7 @@ def write_history_csv(rows: DataFrame, path: str) -> None:
     ordered = (text.repartition(1)
                .sortWithinPartitions(F.col("_t").desc_nulls_last(), F.col("_id").desc())
                .drop("_t", "_id"))
-    ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    ordered.write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
