@@ -101,6 +101,70 @@ SELECT service, flag, count(*) AS flows, CAST(sum(src_bytes + dst_bytes) AS BIGI
 FROM ({DIRECTED_FLOWS_SQL}) GROUP BY service, flag
 """
 
+# Two-way conversations: the key is the protocol and the unordered endpoint
+# pair; a session's source is the sender of its first packet by (ts, packet_id).
+TWO_WAY_FLOWS_SQL = f"""
+WITH p AS (
+  SELECT *, src_ip < dst_ip OR (src_ip = dst_ip AND sport <= dport) AS from_a, epoch_us(ts) AS us
+  FROM ({ADMITTED_PACKETS_SQL})
+), k AS (
+  SELECT *, CASE WHEN from_a THEN src_ip ELSE dst_ip END AS a_ip, CASE WHEN from_a THEN sport ELSE dport END AS a_port,
+            CASE WHEN from_a THEN dst_ip ELSE src_ip END AS b_ip, CASE WHEN from_a THEN dport ELSE sport END AS b_port
+  FROM p
+), g AS (
+  SELECT *, CASE WHEN us - lag(us) OVER w <= 5000000 THEN 0 ELSE 1 END AS starts
+  FROM k WINDOW w AS (PARTITION BY protocol, a_ip, a_port, b_ip, b_port ORDER BY us, packet_id)
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY protocol, a_ip, a_port, b_ip, b_port ORDER BY us, packet_id
+                               ROWS UNBOUNDED PRECEDING) AS sid
+  FROM g
+), f AS (
+  SELECT min(packet_id) AS flow_id, protocol, a_ip, a_port, b_ip, b_port,
+         min(us) AS first_us, max(us) AS last_us, first(from_a ORDER BY us, packet_id) AS a_first,
+         coalesce(sum(length) FILTER (WHERE from_a), 0) AS bytes_a,
+         coalesce(sum(length) FILTER (WHERE NOT from_a), 0) AS bytes_b,
+         count(*) FILTER (WHERE mf) AS mf_count,
+         count(*) FILTER (WHERE protocol = 'tcp' AND syn) AS syn_count,
+         count(*) FILTER (WHERE protocol = 'tcp' AND fin) AS fin_count,
+         count(*) FILTER (WHERE protocol = 'tcp' AND rst) AS rst_count,
+         count(*) FILTER (WHERE protocol = 'tcp' AND ack) AS ack_count,
+         count(*) FILTER (WHERE protocol = 'tcp' AND urg) AS urg_count
+  FROM s GROUP BY protocol, a_ip, a_port, b_ip, b_port, sid
+), o AS (
+  SELECT *, CASE WHEN a_first THEN a_ip ELSE b_ip END AS src_ip, CASE WHEN a_first THEN a_port ELSE b_port END AS sport,
+            CASE WHEN a_first THEN b_ip ELSE a_ip END AS dst_ip, CASE WHEN a_first THEN b_port ELSE a_port END AS dport,
+            CASE WHEN a_first THEN bytes_a ELSE bytes_b END AS sent, CASE WHEN a_first THEN bytes_b ELSE bytes_a END AS received
+  FROM f
+)
+SELECT flow_id, (last_us - first_us) / 1e6 AS duration, protocol AS protocol_type,
+       CASE dport WHEN 20 THEN 'ftp_data' WHEN 21 THEN 'ftp' WHEN 22 THEN 'ssh' WHEN 23 THEN 'telnet'
+                  WHEN 25 THEN 'smtp' WHEN 53 THEN 'domain_u' WHEN 80 THEN 'http' WHEN 110 THEN 'pop_3'
+                  WHEN 143 THEN 'imap4' WHEN 443 THEN 'http_443' WHEN 3306 THEN 'sql_net'
+                  WHEN 8080 THEN 'http_8080'
+                  ELSE CASE WHEN dport >= 1024 THEN 'private' ELSE 'other' END END AS service,
+       CASE WHEN rst_count > 0 AND syn_count > 0 AND ack_count = 0 THEN 'REJ'
+            WHEN rst_count > 0 THEN 'RSTR'
+            WHEN syn_count > 0 AND fin_count > 0 AND ack_count > 0 THEN 'SF'
+            WHEN syn_count > 0 AND fin_count = 0 THEN 'S0' ELSE 'OTH' END AS flag,
+       CAST(sent AS DOUBLE) AS src_bytes, CAST(received AS DOUBLE) AS dst_bytes,
+       CAST(src_ip = dst_ip AND sport = dport AS INTEGER) AS land,
+       CAST(mf_count AS INTEGER) AS wrong_fragment, CAST(urg_count AS INTEGER) AS urgent,
+       src_ip, dst_ip, sport, dport, make_timestamp(last_us + 5000000) AS captured_at
+FROM o
+"""
+
+FLOW_JSON_EXPORT_SQL = f"""
+SELECT duration, protocol_type, service, flag, src_bytes, dst_bytes, land, wrong_fragment, urgent,
+       src_ip, dst_ip, sport, dport, strftime(captured_at, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS captured_at
+FROM ({DIRECTED_FLOWS_SQL})
+"""
+
+FLOW_MINUTE_TIMELINE_SQL = f"""
+SELECT time_bucket(INTERVAL 1 MINUTE, captured_at) AS minute, protocol_type, count(*) AS flows,
+       CAST(sum(src_bytes) AS BIGINT) AS bytes
+FROM ({DIRECTED_FLOWS_SQL}) GROUP BY 1, 2
+"""
+
 PACKET_ADMISSION_REPORT_SQL = """
 SELECT count(*) AS packets, count(*) FILTER (WHERE ok) AS admitted, count(*) FILTER (WHERE NOT ok) AS dropped
 FROM (SELECT packet_id, bool_or(ts IS NOT NULL AND src_ip IS NOT NULL AND dst_ip IS NOT NULL AND sport IS NOT NULL

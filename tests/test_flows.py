@@ -149,6 +149,8 @@ def test_flows_conserve_packets_and_bytes(spark, small_dir):
     (jobs.service_flag_matrix, jobs.SERVICE_FLAG_MATRIX_SQL),
     (jobs.packet_admission_report, jobs.PACKET_ADMISSION_REPORT_SQL),
     (jobs.flow_state_timeline, jobs.FLOW_STATE_TIMELINE_SQL),
+    (jobs.two_way_flows, jobs.TWO_WAY_FLOWS_SQL),
+    (jobs.flow_json_export, jobs.FLOW_JSON_EXPORT_SQL),
 ])
 def test_matches_reference_sql(spark, small_dir, duck, job, sql):
     assert_same(job(spark, small_dir), duck, sql)
