@@ -15,7 +15,7 @@ from flowlens.sources import packets as packet_io
 
 log = logging.getLogger("flowlens")
 
-# Reference SQL (DuckDB) for the directed flows of a packet table, used by the
+# SQL statement (DuckDB) for the directed flows of a packet table, used by the
 # tests as an independent statement of the session rule: de-duplicate by
 # packet_id, admit, then a packet opens a new flow unless it comes at most
 # 5,000,000 microseconds after the previous packet of the same key.

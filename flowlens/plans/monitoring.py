@@ -10,7 +10,7 @@ from flowlens.session import run_folder, table_path
 from flowlens.sources import exports
 from flowlens.sources import prediction_log as plog
 
-# Reference SQL (DuckDB) stating how a log line becomes a row; the views below
+# SQL statement (DuckDB) stating how a log line becomes a row; the views below
 # build on it.  Tests run these statements against the same tables.
 LOG_ROWS_SQL = """
 SELECT line_id,

@@ -30,7 +30,7 @@ log = logging.getLogger("flowlens")
 
 FOREST, LOGISTIC = "random_forest", "logistic_regression"
 
-# Reference SQL (DuckDB) for the CSV layout, split and category indices.
+# SQL statement (DuckDB) for the CSV layout, split and category indices.
 CONNECTION_FIELDS_SQL = """
 WITH f AS (
   SELECT line_id, source_file, line,

@@ -83,7 +83,7 @@ def test_binned_auc(spark):
 
 @pytest.mark.parametrize("name", ["confusion_matrix", "roc_auc", "evaluation_report", "prediction_preview",
                                   "metrics_store", "model_comparison", "metrics_long"])
-def test_matches_reference_sql(spark, small_dir, duck, name):
+def test_matches_sql_statement(spark, small_dir, duck, name):
     assert_same(getattr(jobs, name)(spark, small_dir), duck, getattr(jobs, name.upper() + "_SQL"))
 
 

@@ -152,7 +152,7 @@ def test_flows_conserve_packets_and_bytes(spark, small_dir):
     (jobs.two_way_flows, jobs.TWO_WAY_FLOWS_SQL),
     (jobs.flow_json_export, jobs.FLOW_JSON_EXPORT_SQL),
 ])
-def test_matches_reference_sql(spark, small_dir, duck, job, sql):
+def test_matches_sql_statement(spark, small_dir, duck, job, sql):
     assert_same(job(spark, small_dir), duck, sql)
 
 

@@ -120,7 +120,7 @@ def test_dashboard_refresh_panels(spark, small_dir):
     "attack_breakdown", "top_attack_sources", "distinct_protocols", "history_filter", "ip_search",
     "history_match_count", "attack_rate_timeline",
 ])
-def test_matches_reference_sql(spark, small_dir, duck, name):
+def test_matches_sql_statement(spark, small_dir, duck, name):
     assert_same(getattr(jobs, name)(spark, small_dir), duck, getattr(jobs, name.upper() + "_SQL"))
 
 

@@ -71,7 +71,7 @@ def test_constant_column_scales_to_zero(spark):
 
 @pytest.mark.parametrize("name", ["connection_csv_scan", "connection_line_rejects", "train_test_split",
                                   "category_index"])
-def test_matches_reference_sql(spark, small_dir, duck, name):
+def test_matches_sql_statement(spark, small_dir, duck, name):
     assert_same(getattr(jobs, name)(spark, small_dir), duck, getattr(jobs, name.upper() + "_SQL"))
 
 
