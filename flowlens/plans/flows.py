@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import floor_time
 from flowlens.operators import flows as flow_ops
+from flowlens.schemas import FLOW_COLUMNS
 from flowlens.session import run_folder, table_path
 from flowlens.sources import flow_records as record_io
 from flowlens.sources import packets as packet_io
@@ -183,18 +184,17 @@ def _packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return packet_io.read_packets(spark, table_path(data_dir, "packet_headers"))
 
 
-def report_admission(packets: DataFrame) -> dict:
-    """Compute and log the admission counts (distinct packets received, admitted, dropped)."""
-    row = packet_io.admission_report(packets).first()
-    report = row.asDict() if row else {"packets": 0, "admitted": 0, "dropped": 0}
-    log.info("packet admission: %s", report)
-    return report
+def report_dropped(packets: DataFrame) -> int:
+    """Compute and log how many distinct packets the admission rule drops."""
+    dropped = packet_io.dropped_packets(packets).first()["dropped"]
+    log.info("packet admission: %d packets dropped", dropped)
+    return dropped
 
 
 def packet_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted packets, one row per packet id; logs how many packets were dropped."""
     packets = _packets(spark, data_dir)
-    report_admission(packets)
+    report_dropped(packets)
     return packet_io.admitted_packets(packets)
 
 
@@ -212,14 +212,26 @@ def assemble_flow_table(spark: SparkSession, packets: DataFrame, output: str,
                         two_way: bool = False) -> DataFrame:
     """Assemble flows from a packet table, write them as Parquet and read them back.
 
-    The admission counts are written next to the flows as ``<output>_admission``."""
-    report = packet_io.admission_report(packets)
-    report.write.parquet(output + "_admission")
+    The table keeps each flow's packet count.  The admission counts (distinct
+    packets received, admitted and dropped) are written next to it as
+    ``<output>_admission``: admitted packets are the sum of the flows' counts,
+    so only the inadmissible rows need a de-duplication of their own."""
     admitted = packet_io.admit(packets)
-    flows = flow_ops.two_way_flows(admitted) if two_way else flow_ops.directed_flows(admitted)
+    keep = ["packets"]
+    flows = (flow_ops.two_way_flows(admitted, keep=keep) if two_way
+             else flow_ops.directed_flows(admitted, keep=keep))
     flows.write.parquet(output)
+    table = spark.read.parquet(output)
+    parts = (table.agg(F.lit("admitted").alias("kind"), F.sum("packets").cast("long").alias("n"))
+             .unionByName(packet_io.dropped_packets(packets)
+                          .select(F.lit("dropped").alias("kind"), F.col("dropped").cast("long").alias("n"))))
+    n = F.coalesce(F.col("n"), F.lit(0))
+    report = parts.agg(F.sum(n).alias("packets"),
+                       F.sum(F.when(F.col("kind") == "admitted", n).otherwise(0)).alias("admitted"),
+                       F.sum(F.when(F.col("kind") == "dropped", n).otherwise(0)).alias("dropped"))
+    report.coalesce(1).write.parquet(output + "_admission")
     log.info("flow table written to %s", output)
-    return spark.read.parquet(output)
+    return table.select(*FLOW_COLUMNS)
 
 
 def flow_assembly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,4 +273,4 @@ def flow_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = ["packet_admission", "packet_admission_report", "flow_sessions", "flow_tcp_counters",
            "flow_assembly_batch", "two_way_flows", "service_flag_matrix", "flow_state_timeline",
-           "flow_json_export", "assemble_flow_table", "report_admission"]
+           "flow_json_export", "assemble_flow_table", "report_dropped"]

@@ -72,3 +72,11 @@ def admission_report(packets: DataFrame) -> DataFrame:
     return per_packet.agg(F.count(F.lit(1)).alias("packets"),
                           F.count_if("ok").alias("admitted"),
                           F.count_if(~F.col("ok")).alias("dropped"))
+
+
+def dropped_packets(packets: DataFrame) -> DataFrame:
+    """One row: distinct packets that cannot be keyed to a flow.
+
+    Only inadmissible rows (a small share) are de-duplicated, so this costs a
+    scan and a small exchange, not a shuffle of every packet id."""
+    return packets.filter(~admissible()).agg(F.count_distinct("packet_id").alias("dropped"))

@@ -177,3 +177,12 @@ def test_packet_files_in_text_formats(spark, small_dir, scratch, fmt):
     a = ops.directed_flows(pio.admit(p)).collect()
     b = ops.directed_flows(pio.admit(back)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_flow_table_reports_admission(spark, small_dir, duck, scratch):
+    out = f"{scratch}/flows"
+    table = jobs.assemble_flow_table(spark, pio.read_packets(spark, f"{small_dir}/packet_headers.parquet"), out)
+    assert table.columns == ops.FLOW_COLUMNS
+    got = spark.read.parquet(out + "_admission").first()
+    want = duck.execute(jobs.PACKET_ADMISSION_REPORT_SQL).fetchone()
+    assert (got["packets"], got["admitted"], got["dropped"]) == tuple(want)
