@@ -37,7 +37,7 @@ def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
 
 
-def _with_two_way_key(packets: DataFrame) -> DataFrame:
+def with_two_way_key(packets: DataFrame) -> DataFrame:
     """Add the unordered endpoint pair (a = lesser, b = greater) and the sender side."""
     src = F.struct(F.col("src_ip").alias("ip"), F.col("sport").alias("port"))
     dst = F.struct(F.col("dst_ip").alias("ip"), F.col("dport").alias("port"))
@@ -111,12 +111,17 @@ def sessions(packets: DataFrame, key: list[str] | None = None, gap_seconds: floa
     ``first_us``/``last_us`` (epoch microseconds), ``first_from_a`` (two-way
     orientation), and the counters ``packets``, ``bytes``, ``bytes_a``,
     ``bytes_b``, ``mf_count`` and ``<bit>_count`` (TCP packets with the bit).
+
+    ``chunk_seconds`` bounds the time span one task sees of a key.  Any length
+    gives the same sessions: shorter chunks spread a very hot key over more
+    tasks, at the price of more sessions in the edge-merge stage (below twice
+    the gap every session takes part in it).
     """
     gap_us, chunk_us = _micros(gap_seconds), _micros(chunk_seconds)
-    if chunk_us <= 2 * gap_us:
-        raise ValueError("chunk_seconds must exceed twice the gap")
+    if chunk_us <= 0:
+        raise ValueError("chunk_seconds must be positive")
     if two_way:
-        packets = _with_two_way_key(packets)
+        packets = with_two_way_key(packets)
         key = key or ["protocol", "a_ip", "a_port", "b_ip", "b_port"]
     else:
         packets = packets.withColumn("from_a", F.lit(True))

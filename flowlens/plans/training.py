@@ -191,8 +191,11 @@ def train_all(spark: SparkSession, records: DataFrame, paths: ModelPaths) -> Dat
         logistic = models.logistic_regression().fit(train)
         forest_out = _holdout_predictions(forest, prepared).withColumn("model", F.lit(FOREST))
         logistic_out = _holdout_predictions(logistic, prepared).withColumn("model", F.lit(LOGISTIC))
-        report = ev.evaluation_report(forest_out.unionByName(logistic_out), score=F.col("probability_attack"))
+        # The report reads the predictions twice (cells and ROC area); score once.
+        predictions = forest_out.unionByName(logistic_out).persist()
+        report = ev.evaluation_report(predictions, score=F.col("probability_attack"))
         docs_io.write_document(report, paths.metrics)
+        predictions.unpersist()
         models.save(models.combine(prep, forest), paths.forest)
         models.save(models.combine(prep, logistic), paths.logistic)
     finally:

@@ -120,8 +120,18 @@ def test_sessions_merge_across_chunk_edges(spark):
     rows += [pkt(1000 + i, 600 + 5.999999 + i * 3.0) for i in range(50)]
     s = ops.session_table(pio.admit(packets(spark, rows)), chunk_seconds=60).orderBy("flow_id").collect()
     assert [(r["flow_id"], r["packets"]) for r in s] == [(1, 300), (1000, 50)]
-    small = ops.session_table(pio.admit(packets(spark, rows)), chunk_seconds=11).orderBy("flow_id").collect()
-    assert [(r["flow_id"], r["packets"]) for r in small] == [(1, 300), (1000, 50)]
+    for chunk in (11, 3, 0.5):
+        small = ops.session_table(pio.admit(packets(spark, rows)), chunk_seconds=chunk).orderBy("flow_id").collect()
+        assert [(r["flow_id"], r["packets"]) for r in small] == [(1, 300), (1000, 50)]
+
+
+@pytest.mark.parametrize("chunk", [3, 17, 3600])
+def test_any_chunk_length_gives_the_same_flows(spark, small_dir, chunk):
+    p = pio.admit(pio.read_packets(spark, f"{small_dir}/packet_headers.parquet"))
+    base = sorted(map(tuple, ops.directed_flows(p).collect()))
+    assert sorted(map(tuple, ops.directed_flows(p, chunk_seconds=chunk).collect())) == base
+    two = sorted(map(tuple, ops.two_way_flows(p).collect()))
+    assert sorted(map(tuple, ops.two_way_flows(p, chunk_seconds=chunk).collect())) == two
 
 
 def test_result_ignores_row_order_and_partitioning(spark, small_dir):
