@@ -56,11 +56,13 @@ def _score_points(scored: DataFrame, group: Sequence[str], label: str, score: Co
 
 
 def _with_offsets(points: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add per-point prefix sums over the ascending score order:
-    ``_neg_below`` (negatives scoring lower), ``_distinct_above`` (distinct
-    scores higher) and the group totals ``_P``, ``_N``, ``_D``."""
+    """Add per-point prefix sums over the score order: ``_neg_below``
+    (negatives scoring lower), ``_distinct_above`` (distinct scores higher),
+    ``_rows_above`` (rows scoring higher) and the group totals ``_P``, ``_N``,
+    ``_D`` (distinct scores)."""
     totals = points.groupBy(*group, "_b").agg(F.sum("_neg").alias("_bneg"), F.sum("_pos").alias("_bpos"),
-                                             F.count(F.lit(1)).alias("_bd"))
+                                             F.count(F.lit(1)).alias("_bd"),
+                                             F.sum(F.col("_pos") + F.col("_neg")).alias("_bn"))
     wb = Window.partitionBy(*group).orderBy("_b")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     after = wb.rowsBetween(1, Window.unboundedFollowing)
@@ -69,6 +71,7 @@ def _with_offsets(points: DataFrame, group: Sequence[str]) -> DataFrame:
         *group, "_b",
         F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_before"),
         F.coalesce(F.sum("_bd").over(after), F.lit(0)).alias("_d_after"),
+        F.coalesce(F.sum("_bn").over(after), F.lit(0)).alias("_n_after"),
         F.sum("_bpos").over(whole).alias("_P"),
         F.sum("_bneg").over(whole).alias("_N"),
         F.sum("_bd").over(whole).alias("_D"))
@@ -77,7 +80,10 @@ def _with_offsets(points: DataFrame, group: Sequence[str]) -> DataFrame:
             .withColumn("_neg_below", F.col("_neg_before")
                         + F.coalesce(F.sum("_neg").over(wi.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
             .withColumn("_distinct_above", F.col("_d_after")
-                        + F.row_number().over(Window.partitionBy(*group, "_b").orderBy(F.col("_s").desc())) - 1))
+                        + F.row_number().over(Window.partitionBy(*group, "_b").orderBy(F.col("_s").desc())) - 1)
+            .withColumn("_rows_above", F.col("_n_after") + F.coalesce(F.sum(F.col("_pos") + F.col("_neg")).over(
+                Window.partitionBy(*group, "_b").orderBy(F.col("_s").desc())
+                .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
 
 
 def roc_auc(scored: DataFrame, group: Sequence[str] = ("model",), label: str = "label",
@@ -98,14 +104,18 @@ def roc_auc_binned(scored: DataFrame, group: Sequence[str] = ("model",), label:
                    score: Column | None = None, bins: int = 1000) -> DataFrame:
     """ROC area from a curve of at most ``bins`` points.
 
-    When a group has more than ``bins`` distinct scores, runs of
-    ceil(distinct / bins) neighbouring distinct scores merge into one curve
-    point; the area is the trapezoid area of that curve.  With at most
-    ``bins`` distinct scores the result is exact."""
+    When a group has more than ``bins`` distinct scores, neighbouring distinct
+    scores merge into groups of roughly equal row count: a score joins group
+    floor(rows scoring higher / ceil(rows / bins)), so there are at most
+    ``bins`` groups and a score is never split.  The area is the trapezoid
+    area of the curve through the group ends.  With at most ``bins`` distinct
+    scores every score is its own point and the result is exact."""
     score = F.col("score") if score is None else score
     pts = _with_offsets(_score_points(scored, group, label, score), group)
-    step = F.when(F.col("_D") > bins, F.ceil(F.col("_D") / F.lit(bins))).otherwise(F.lit(1))
-    chunks = (pts.withColumn("_k", F.floor(F.col("_distinct_above") / step))
+    rows_per_group = F.ceil((F.col("_P") + F.col("_N")) / F.lit(bins))
+    group_of = F.when(F.col("_D") > bins, F.floor(F.col("_rows_above") / rows_per_group)) \
+        .otherwise(F.col("_distinct_above"))
+    chunks = (pts.withColumn("_k", group_of)
               .groupBy(*group, "_k")
               .agg(F.sum("_pos").alias("_kp"), F.sum("_neg").alias("_kn"),
                    F.first("_P").alias("_P"), F.first("_N").alias("_N")))
