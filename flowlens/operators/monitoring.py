@@ -146,3 +146,13 @@ def attack_rate_timeline(rows: DataFrame, bucket_seconds: int = 3600) -> DataFra
                  F.count_if(F.col("prediction") == 1).alias("attacks"),
                  F.count_if(F.col("prediction") == 0).alias("normal"))
             .withColumn("attack_rate_pct", F.col("attacks") * F.lit(100.0) / F.col("total")))
+
+
+def service_attack_rates(rows: DataFrame) -> DataFrame:
+    """Per service over the whole log: rows with a verdict, attacks and the
+    attack percentage, services with most attacks first (ties by service)."""
+    return (rows.filter(F.col("service").isNotNull() & F.col("verdict").isNotNull())
+            .groupBy("service")
+            .agg(F.count(F.lit(1)).alias("flows"), F.count_if(F.col("verdict") == "attack").alias("attacks"))
+            .withColumn("attack_rate_pct", F.col("attacks") * F.lit(100.0) / F.col("flows"))
+            .orderBy(F.col("attacks").desc(), F.col("service").asc()))

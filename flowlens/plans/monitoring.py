@@ -79,6 +79,10 @@ SELECT time_bucket(INTERVAL 1 HOUR, captured_at) AS hour, count(*) AS total,
        count(*) FILTER (WHERE prediction = 1) AS attacks, count(*) FILTER (WHERE prediction = 0) AS normal,
        100.0 * count(*) FILTER (WHERE prediction = 1) / count(*) AS attack_rate_pct
 FROM log_rows WHERE captured_at IS NOT NULL GROUP BY 1""")
+SERVICE_ATTACK_RATES_SQL = _with_rows("""
+SELECT service, count(*) AS flows, count(*) FILTER (WHERE verdict = 'attack') AS attacks,
+       100.0 * count(*) FILTER (WHERE verdict = 'attack') / count(*) AS attack_rate_pct
+FROM log_rows WHERE service IS NOT NULL AND verdict IS NOT NULL GROUP BY service""")
 STREAM_VERDICTS_BY_PROTOCOL_SQL = _with_rows("""
 SELECT protocol_type, verdict, count(*) AS count FROM log_rows
 WHERE protocol_type IS NOT NULL AND verdict IS NOT NULL GROUP BY 1, 2""")
@@ -138,6 +142,11 @@ def attack_breakdown(spark: SparkSession, data_dir: str, column: str = "service"
     return mon.attack_breakdown(log_rows(spark, data_dir), column)
 
 
+def service_attack_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack share per service over the whole log."""
+    return mon.service_attack_rates(log_rows(spark, data_dir))
+
+
 def top_attack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.top_attack_sources(log_rows(spark, data_dir))
 

@@ -118,7 +118,7 @@ def test_dashboard_refresh_panels(spark, small_dir):
     "prediction_log_scan", "prediction_log_quality", "latest_predictions", "attack_summary",
     "verdicts_per_minute", "verdicts_per_bucket", "verdicts_by_protocol", "recent_flows",
     "attack_breakdown", "top_attack_sources", "distinct_protocols", "history_filter", "ip_search",
-    "history_match_count", "attack_rate_timeline",
+    "history_match_count", "attack_rate_timeline", "service_attack_rates",
 ])
 def test_matches_sql_statement(spark, small_dir, duck, name):
     assert_same(getattr(jobs, name)(spark, small_dir), duck, getattr(jobs, name.upper() + "_SQL"))
