@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import monitoring as mon
-from flowlens.session import run_folder, table_path
+from flowlens.session import run_folder, shared_root, table_path
 from flowlens.sources import exports
 from flowlens.sources import prediction_log as plog
 
@@ -190,6 +190,7 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     attacks, attack_rate_pct), ``minute`` (minute, verdict, count),
     ``protocol`` (protocol_type, verdict, count) and ``recent`` (the newest
     50 flows).  The result is one long table with a ``panel`` column."""
+    shared_root(spark)
     window = mon.latest(log_rows(spark, data_dir)).checkpoint(eager=True)
     cols = {"panel": "string", "total": "bigint", "attacks": "bigint", "attack_rate_pct": "double",
             "minute": "timestamp", "verdict": "string", "count": "bigint", "line_id": "bigint",
