@@ -94,10 +94,17 @@ def roc_auc(scored: DataFrame, group: Sequence[str] = ("model",), label: str = "
     score = F.col("score") if score is None else score
     pts = _with_offsets(_score_points(scored, group, label, score), group)
     contrib = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))
-    return (pts.groupBy(*group)
-            .agg(F.sum(contrib).alias("_c"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
-            .select(*group, F.when((F.col("_P") > 0) & (F.col("_N") > 0),
-                                   F.col("_c") / (F.col("_P").cast("double") * F.col("_N"))).alias("auc")))
+    auc = (pts.groupBy(*group)
+           .agg(F.sum(contrib).alias("_c"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
+           .select(*group, F.when((F.col("_P") > 0) & (F.col("_N") > 0),
+                                  F.col("_c") / (F.col("_P").cast("double") * F.col("_N"))).alias("auc")))
+    return _every_group(scored, group, auc)
+
+
+def _every_group(scored: DataFrame, group: Sequence[str], result: DataFrame) -> DataFrame:
+    """One row per group of the input (one per model): groups without a
+    usable row get a null area.  Both sides hold one row per group."""
+    return scored.select(*group).distinct().join(result, on=list(group), how="left")
 
 
 def roc_auc_binned(scored: DataFrame, group: Sequence[str] = ("model",), label: str = "label",
@@ -126,10 +133,11 @@ def roc_auc_binned(scored: DataFrame, group: Sequence[str] = ("model",), label:
              .withColumn("_tp0", F.coalesce(F.lag("_tp").over(wk), F.lit(0)))
              .withColumn("_fp0", F.coalesce(F.lag("_fp").over(wk), F.lit(0))))
     area = (F.col("_fp") - F.col("_fp0")) * (F.col("_tp") + F.col("_tp0")) * F.lit(0.5)
-    return (curve.groupBy(*group)
-            .agg(F.sum(area).alias("_a"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
-            .select(*group, F.when((F.col("_P") > 0) & (F.col("_N") > 0),
-                                   F.col("_a") / (F.col("_P").cast("double") * F.col("_N"))).alias("auc")))
+    auc = (curve.groupBy(*group)
+           .agg(F.sum(area).alias("_a"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
+           .select(*group, F.when((F.col("_P") > 0) & (F.col("_N") > 0),
+                                  F.col("_a") / (F.col("_P").cast("double") * F.col("_N"))).alias("auc")))
+    return _every_group(scored, group, auc)
 
 
 def metrics_from_cells(cells: DataFrame) -> DataFrame:

@@ -81,3 +81,15 @@ def connection_rejects(lines: DataFrame) -> DataFrame:
 
 def read_connection_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("line_id", "source_file", "line")
+
+
+def read_connection_text(spark: SparkSession, path: str, source_file: str = "train") -> DataFrame:
+    """Raw headerless connection CSV files as (line_id, source_file, line).
+
+    Line ids follow file order: Spark's monotonically increasing id (the scan
+    partition in the upper bits, the position within it below), so they are
+    unique and stable for the same files and the same split size.  Lines are
+    kept as text, so the 43-field validation above applies unchanged."""
+    return (spark.read.text(path)
+            .select(F.monotonically_increasing_id().alias("line_id"),
+                    F.lit(source_file).alias("source_file"), F.col("value").alias("line")))

@@ -94,3 +94,30 @@ def spark_flows(spark, rows, two_way):
 def test_flows_equal_brute_force(spark, spec, two_way):
     rows = build(spec)
     assert spark_flows(spark, rows, two_way) == brute_force(rows, two_way)
+
+
+scored_row = st.tuples(st.sampled_from(["a", "b"]), st.sampled_from([0, 1, 1, 0, 2]),
+                       st.sampled_from([0.0, 1.0, 1.0, 0.0, 3.0]), st.sampled_from([0.1, 0.25, 0.5, 0.5, 0.9]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(scored_row, min_size=1, max_size=40))
+def test_cells_and_auc_equal_brute_force(spark, rows):
+    from pyspark.sql import functions as F
+    from flowlens.operators import evaluation as ev
+    df = spark.createDataFrame(rows, "model string, label int, prediction double, score double")
+    cells = {r["model"]: r for r in ev.confusion_matrix(df).collect()}
+    auc = {r["model"]: r["auc"] for r in ev.roc_auc(df, score=F.col("score")).collect()}
+    for m in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == m]
+        both = [r for r in mine if r[1] in (0, 1) and r[2] in (0.0, 1.0)]
+        c = cells[m]
+        assert c["tp"] + c["fp"] + c["tn"] + c["fn"] == len(both)
+        assert c["tp"] == sum(1 for r in both if r[1] == 1 and r[2] == 1.0)
+        pos = [r[3] for r in mine if r[1] == 1]
+        neg = [r[3] for r in mine if r[1] == 0]
+        if not pos or not neg:
+            assert auc[m] is None
+        else:
+            pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+            assert abs(auc[m] - pairs / (len(pos) * len(neg))) < 1e-12

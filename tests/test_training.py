@@ -115,3 +115,19 @@ def test_accuracy_floors(spark, data_root):
     assert report["random_forest"]["accuracy"] >= 0.80
     assert report["random_forest"]["accuracy"] >= majority + 0.15
     assert report["logistic_regression"]["accuracy"] >= majority + 0.05
+
+
+def test_raw_csv_files_read_like_the_line_table(spark, small_dir, scratch):
+    table = cio.read_connection_lines(spark, f"{small_dir}/connection_lines.parquet").filter("source_file = 'test'")
+    folder = f"{scratch}/kdd"
+    os.makedirs(folder)
+    with open(f"{folder}/test.txt", "w", encoding="utf-8") as fh:
+        for row in table.orderBy("line_id").collect():
+            fh.write(row["line"] + "\n")
+    raw = cio.read_connection_text(spark, folder, "test")
+    assert raw.count() == table.count()
+    cols = ["duration", "protocol_type", "service", "flag", "src_bytes", "dst_bytes", "land",
+            "wrong_fragment", "urgent", "raw_label", "label"]
+    got = sorted(map(tuple, cio.parse_connections(raw, "test").select(*cols).collect()), key=repr)
+    want = sorted(map(tuple, cio.parse_connections(table, "test").select(*cols).collect()), key=repr)
+    assert got == want
