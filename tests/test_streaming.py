@@ -117,6 +117,12 @@ def test_flow_scoring_is_exactly_once_across_restart(spark, small_dir, scratch):
     batch = scoring_jobs.score_flows(PipelineModel.load(model), rio.valid_flow_records(subset)).collect()
     assert len(logged) == len({r["line_id"] for r in logged})
     assert sorted(map(tuple, logged)) == sorted(map(tuple, batch))
+    dashboard_rows = plog.read_json_log(spark, f"{out}/log")
+    assert dashboard_rows.count() == len(batch)
+    summary = mon.attack_summary(dashboard_rows).first()
+    assert summary["attacks"] == sum(r["prediction"] == 1 for r in batch)
+    assert dashboard_rows.filter(F.col("captured_at").isNull()).count() == \
+        sum(r["captured_at"] is None for r in batch)
     counts = sscore.batch_counts(spark, out).collect()
     assert sum(r["flows_scored"] for r in counts) == len(batch)
     assert sorted(r["batch"] for r in counts) == list(range(len(counts)))
