@@ -146,3 +146,31 @@ def test_verdict_streams_equal_batch(spark, small_dir, scratch):
     got = spark.read.parquet(f"{scratch}/buckets").collect()
     assert report["dropped_late"] == 0
     assert sorted(map(tuple, got)) == want_buckets
+
+
+def test_scoring_raw_sensor_files(spark, small_dir, scratch):
+    model = ensure_models(spark, small_dir).forest
+    lines, names = flow_line_rows(spark, small_dir, 3)
+    src = f"{scratch}/sensor"
+    os.makedirs(src)
+    expected = []
+    for i, name in enumerate(names):
+        rows = lines.filter(F.col("file_name") == name).orderBy("line_id").collect()
+        with open(os.path.join(src, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(r["line"] for r in rows) + "\n")
+        stamp = time.time() - 100 + i
+        os.utime(os.path.join(src, name), (stamp, stamp))
+        expected += [(r["line_id"], name, n) for n, r in enumerate(rows, start=1)]
+    out = f"{scratch}/out"
+    sscore.run_flow_scoring(spark, src, model, out, f"{scratch}/ckpt", source_format="jsonl")
+    got = sscore.read_log(spark, f"{out}/log", with_source=True).collect()
+    position = {(name, n): line_id for line_id, name, n in expected}
+    from flowlens.sources import flow_records as rio
+    from pyspark.ml import PipelineModel
+    subset = lines.filter(F.col("file_name").isin(names))
+    want = {r["line_id"]: r for r in scoring_jobs.score_flows(PipelineModel.load(model),
+                                                              rio.valid_flow_records(subset)).collect()}
+    assert len(got) == len(want)
+    for r in got:
+        w = want[position[(r["file_name"], r["line_no"])]]
+        assert (r["prediction"], r["src_ip"], r["captured_at"]) == (w["prediction"], w["src_ip"], w["captured_at"])
