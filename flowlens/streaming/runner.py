@@ -42,3 +42,19 @@ def dropped_by_watermark(progress: list[dict]) -> int:
         for op in p.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
+
+
+def batch_report(spark, progress: list[dict]):
+    """One row per micro-batch of a run: input rows, rows dropped as later than
+    the watermark, and the watermark in force.  The rows come from the query's
+    own progress, one per batch."""
+    from pyspark.sql import functions as F
+
+    rows = []
+    for p in progress:
+        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in p.get("stateOperators", []) or [])
+        watermark = (p.get("eventTime") or {}).get("watermark")
+        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0) or 0), dropped, watermark))
+    df = spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_late long, watermark_text string")
+    return df.select("batch_id", "input_rows", "dropped_late",
+                     F.try_to_timestamp("watermark_text", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")).alias("watermark"))

@@ -88,8 +88,12 @@ def test_late_packets_are_dropped_and_counted(spark, scratch):
     late = [(999, BASE, "10.9.9.9", "10.0.0.1", 1, 2, "TCP", 60, False, True, False, False, False, False)]
     add_file(spark, spark.createDataFrame(late, PACKET_SCHEMA), src, "p2")
     sflows.write_end_of_input(spark, src)
-    report = sflows.run_flow_assembly(spark, src, f"{scratch}/out", f"{scratch}/ckpt", lateness="1 hour")
+    report = sflows.run_flow_assembly(spark, src, f"{scratch}/out", f"{scratch}/ckpt", lateness="1 hour",
+                                      report=f"{scratch}/report")
     assert report["dropped_late"] == 1
+    per_batch = spark.read.parquet(f"{scratch}/report").orderBy("batch_id").collect()
+    assert sum(r["dropped_late"] for r in per_batch) == 1
+    assert [r["dropped_late"] for r in per_batch][2] == 1 and per_batch[2]["watermark"] is not None
     assert 999 not in {r["flow_id"] for r in sflows.read_flow_output(spark, f"{scratch}/out").collect()}
 
 
