@@ -22,7 +22,7 @@ from flowlens.operators import evaluation as ev
 from flowlens.operators import features as feat
 from flowlens.operators import models
 from flowlens.schemas import CATEGORICAL, VECTOR_ORDER
-from flowlens.session import path_exists, path_signature, run_folder, shared_root, table_path, write_marker
+from flowlens.session import path_exists, path_signature, run_folder, shared_root, spread, table_path, write_marker
 from flowlens.sources import connections as conn_io
 from flowlens.sources import metric_docs as docs_io
 
@@ -107,7 +107,9 @@ class ModelPaths:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conn_io.read_connection_lines(spark, table_path(data_dir, "connection_lines"))
+    """Connection lines, spread over every core when the table cannot split,
+    so the 43-field parse does not run in one task."""
+    return spread(conn_io.read_connection_lines(spark, table_path(data_dir, "connection_lines")), "line_id")
 
 
 def connection_csv_scan(spark: SparkSession, data_dir: str, source_file: str = "train") -> DataFrame:
@@ -179,11 +181,16 @@ def _holdout_predictions(model, prepared: DataFrame) -> DataFrame:
 def train_all(spark: SparkSession, records: DataFrame, paths: ModelPaths) -> DataFrame:
     """Fit preprocessing, forest and logistic regression; evaluate, save, return the report.
 
-    The prepared feature table is written once to the shared folder and read
-    back, which cuts the lineage before the many passes of the two fits."""
-    rows = feat.assign_split(records)
-    prep = fit_preprocessing(rows)
-    _prepared(prep, rows).write.mode("overwrite").parquet(paths.features)
+    The records are parsed once and kept for the three passes of the
+    preprocessing fit and transform.  The prepared feature table is written
+    once to the shared folder and read back, which cuts the lineage before the
+    many passes of the two fits."""
+    rows = spread(feat.assign_split(records), "line_id").persist()
+    try:
+        prep = fit_preprocessing(rows)
+        _prepared(prep, rows).write.mode("overwrite").parquet(paths.features)
+    finally:
+        rows.unpersist()
     prepared = spark.read.parquet(paths.features).persist()
     try:
         train = prepared.filter(F.col("split") == feat.TRAIN)

@@ -135,3 +135,18 @@ def write_single_parquet(spark: SparkSession, df, target_file: str) -> str:
     fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target_file))
     fs.delete(jtmp, True)
     return target_file
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` by ``keys`` over every core when its scan yields fewer
+    partitions than the cluster has cores; otherwise return it unchanged.
+
+    CPU-heavy steps (forest fits and forest scoring) would otherwise run in one
+    task on an input that cannot split, such as a single row group or a
+    compressed text file.  A large input already has more splits than cores
+    and is never shuffled here.  Partitioning by a key keeps the row layout,
+    and so any seeded per-partition sampling, the same from run to run."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
