@@ -32,3 +32,8 @@ def kept(kind: str, key: str, build: Callable[[], Any]) -> Any:
     if _KEPT.get(kind, ("",))[0] != key:
         _KEPT[kind] = (key, build())
     return _KEPT[kind][1]
+
+
+def range_bits(spark: SparkSession) -> int:
+    """How many leading hash bits part an aggregation: at least one range for every shuffle partition."""
+    return max(4, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())

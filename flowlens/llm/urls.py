@@ -113,17 +113,17 @@ def threshold(scored: DataFrame) -> float | None:
 def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """``pages`` with host, path, rule, verdict and url_score."""
     host, path = host_and_path(F.col(url))
-    judged = (pages.withColumns({"host": host, "path": path})
+    judged = (pages.drop("url_score").withColumns({"host": host, "path": path})
               .withColumn("_ruled", apply_rules(F.col("host"), F.col("path"), rules))
               .withColumn("_target", F.concat("host", "path")))
     labelled = judged.select(F.col("_target").alias("target"), F.col("_ruled.verdict").alias("verdict"))
     scores = written(score_urls(labelled), "url-scores")
     ruled = labelled.distinct().join(scores, "target")
     limit = threshold(ruled)
-    spelt = F.when(F.col("score") < limit, BLOCK).otherwise(ALLOW) if limit is not None else F.lit(ALLOW)
-    return (judged.join(scores.withColumnRenamed("target", "_target"), "_target", "left")
+    spelt = F.when(F.col("url_score") < limit, BLOCK).otherwise(ALLOW) if limit is not None else F.lit(ALLOW)
+    return (judged.join(scores.withColumnsRenamed({"target": "_target", "score": "url_score"}), "_target", "left")
             .withColumns({"rule": F.col("_ruled.rule"), "verdict": F.coalesce("_ruled.verdict", spelt)})
-            .withColumnRenamed("score", "url_score").drop("_target", "_ruled"))
+            .drop("_target", "_ruled"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

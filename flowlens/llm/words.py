@@ -109,3 +109,20 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for i, weight in enumerate(np.cumprod(np.full(size, _BASE, np.uint64))):
         total += hashes[i:i + n] * weight
     return mix(total)
+
+
+def hash_ranges(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """(range, from, to) of sorted ``hashes`` for each of the ``2 ** bits`` equal ranges that has any."""
+    ranges = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    return list(zip(ranges[first].tolist(), first.tolist(), np.append(first[1:], len(hashes)).tolist()))
+
+
+def add_counts(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in ascending order, and the sum of the counts of each."""
+    if not len(hashes):
+        return hashes, counts
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    return hashes[first], np.add.reduceat(counts[order], first)
