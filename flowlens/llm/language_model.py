@@ -20,7 +20,6 @@ A null text is empty: it consists of its end mark.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,12 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.llm.shared import kept, range_bits, table, written
+from flowlens.llm.shared import range_bits, table, written
 from flowlens.llm.words import add_counts, hash_ranges, mix, slices, split_words, word_hashes
 
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 PAIR = np.uint64(0xD1342543DE82EF95)
 TOKENS_AT_ONCE = 2_000_000       # tokens counted in memory before they are sent on
+SCORED_BYTES = 1 << 20           # text scored at once
 WORDS_AT_ONCE = 16_000_000       # 12 bytes each
 FILTER_BYTES = 256 << 20
 BITS, PROBES = 10, 4             # for each pair and level: about one false answer in 80
@@ -148,11 +148,12 @@ class Model:
     distinct: int
 
     def __post_init__(self):
-        self.shift = np.uint64(64 - max(1, len(self.hashes).bit_length()))
+        # One start for about four words: a small table, and few steps from a start to a word.
+        self.shift = np.uint64(64 - max(1, len(self.hashes).bit_length() - 2))
         starts = np.arange(1 << int(64 - self.shift), dtype=np.uint64) << self.shift
         self.starts = np.searchsorted(self.hashes, starts).astype(np.int32)
         self.hashes = np.append(self.hashes, np.uint64(2**64 - 1))
-        self.counts = np.append(self.counts, 0)
+        self.counts = np.append(self.counts, self.counts.dtype.type(0))
 
     def word_counts(self, found: np.ndarray) -> np.ndarray:
         """Count of every word; 0 for unknown ones."""
@@ -252,18 +253,18 @@ def _known_counts(model: Model, found: np.ndarray, earlier: pa.Array) -> np.ndar
 
 
 def _pieces(texts: pa.Array, earlier: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
-    for part in slices(iter([pa.RecordBatch.from_arrays([texts, earlier], ["text", "earlier"])]), "text"):
+    for part in slices(iter([pa.RecordBatch.from_arrays([texts, earlier], ["text", "earlier"])]), "text", SCORED_BYTES):
         yield part.column("text"), part.column("earlier")
 
 
 def _scorer(spark: SparkSession, model: Model, last: bool):
-    shared, key = spark.sparkContext.broadcast(model), uuid.uuid4().hex
+    shared = spark.sparkContext.broadcast(model)
     kind = (T.StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double")
             .add("score", "double")) if last else T.BinaryType()
 
     @F.arrow_udf(kind)
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        model = kept("language model", key, lambda: shared.value)
+        model = shared.value
         for texts, earlier in batches:
             if last:
                 done = [score_texts(model, *part) for part in _pieces(texts, earlier)]
