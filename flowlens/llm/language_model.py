@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.llm.shared import range_bits, table, written
-from flowlens.llm.words import add_counts, hash_ranges, mix, slices, split_words, word_hashes
+from flowlens.llm.words import HashIndex, add_counts, hash_ranges, mix, slices, split_words, word_hashes
 
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 PAIR = np.uint64(0xD1342543DE82EF95)
@@ -140,29 +140,19 @@ def _places(hashes: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
 class Model:
     """Word counts of some hash ranges, the pair filter and the corpus totals."""
 
-    hashes: np.ndarray
+    words: HashIndex
     counts: np.ndarray
     filter: np.ndarray       # one row of bytes for each hash range
     bits: int
     total: int               # tokens
     distinct: int
 
-    def __post_init__(self):
-        # One start for about four words: a small table, and few steps from a start to a word.
-        self.shift = np.uint64(64 - max(1, len(self.hashes).bit_length() - 2))
-        starts = np.arange(1 << int(64 - self.shift), dtype=np.uint64) << self.shift
-        self.starts = np.searchsorted(self.hashes, starts).astype(np.int32)
-        self.hashes = np.append(self.hashes, np.uint64(2**64 - 1))
-        self.counts = np.append(self.counts, self.counts.dtype.type(0))
-
     def word_counts(self, found: np.ndarray) -> np.ndarray:
         """Count of every word; 0 for unknown ones."""
-        at = self.starts[found >> self.shift].astype(np.int64)
-        behind = np.flatnonzero(self.hashes[at] < found)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self.hashes[at[behind]] < found[behind]]
-        return np.where(self.hashes[at] == found, self.counts[at], 0)
+        if not len(self.counts):
+            return np.zeros(len(found), np.int64)
+        at = self.words.find(found)
+        return np.where(at >= 0, self.counts[at], 0)
 
     def pair_counts(self, hashes: np.ndarray) -> np.ndarray:
         """About the count of every pair, by asking for one level after the other."""
@@ -224,7 +214,8 @@ def models(ngrams: DataFrame, words_at_once: int = WORDS_AT_ONCE,
         rows = sorted(words.where(F.col("part").isin(group)).select("part", "hashes", "counts").toLocalIterator())
         hashes = np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(r.hashes, np.uint64) for r in rows])
         counts = np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(r.counts, np.int64) for r in rows])
-        yield Model(hashes, counts.astype(np.uint32 if total < 2**32 else np.int64), pair_filter, bits, total, distinct)
+        counts = counts.astype(np.uint32 if total < 2**32 else np.int64)
+        yield Model(HashIndex(hashes), counts, pair_filter, bits, total, distinct)
 
 
 def score_texts(model: Model, texts: pa.Array, earlier: pa.Array) -> pa.Array:

@@ -126,3 +126,23 @@ def add_counts(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     hashes = hashes[order]
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     return hashes[first], np.add.reduceat(counts[order], first)
+
+
+class HashIndex:
+    """Positions of 64-bit hashes in a sorted array of distinct ones, without a binary search."""
+
+    def __init__(self, hashes: np.ndarray):
+        # One start for about four hashes: a small table, and few steps from a start to a hash.
+        self.shift = np.uint64(64 - max(1, len(hashes).bit_length() - 2))
+        starts = np.arange(1 << int(64 - self.shift), dtype=np.uint64) << self.shift
+        self.starts = np.searchsorted(hashes, starts).astype(np.int32)
+        self.hashes = np.append(hashes, np.uint64(2**64 - 1))
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted hash, or -1."""
+        at = self.starts[wanted >> self.shift].astype(np.int64)
+        behind = np.flatnonzero(self.hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < wanted[behind]]
+        return np.where((self.hashes[at] == wanted) & (at < len(self.hashes) - 1), at, -1)
