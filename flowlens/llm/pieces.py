@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ MODEL = "piece_bpe_32k.model"
 # The vocabulary is ranked but has no probabilities: a piece is taken to be as frequent as Zipf's law has it.
 ZIPF_SHIFT = 10.0
 SPACE = 0x20
+TEXT_AT_ONCE = 2 << 20   # bytes; a lattice takes some 200 times as much as its distinct words
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -65,7 +67,7 @@ class Vocabulary:
         whole = {self._hash(self.pieces[i]): i for i in plain}
         beginnings = {self._hash(self.pieces[i][:n]) for i in plain for n in range(1, len(self.pieces[i]) + 1)}
         hashes = np.sort(np.array(list(beginnings), np.uint64))
-        self.index = HashIndex(hashes)
+        self.index = HashIndex(hashes, more_bits=2)
         self.piece_at = np.array([whole.get(int(h), -1) for h in hashes], np.int32)
 
     @staticmethod
@@ -157,9 +159,9 @@ def build_lattice(vocabulary: Vocabulary, data: np.ndarray, end: np.ndarray) ->
     return Lattice(first, source, target, piece, chance, upto, others), node
 
 
-def _chance(seed: np.ndarray | int) -> np.ndarray:
-    """Random numbers above 0 and below 1 that follow from integers."""
-    return ((mix(np.atleast_1d(np.asarray(seed, np.uint64))) >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52
+def _chances(seeds: np.ndarray) -> np.ndarray:
+    """Random numbers above 0 and below 1 that follow from 64-bit integers."""
+    return ((mix(seeds) >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52
 
 
 def walk(lattice: Lattice, start: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +173,7 @@ def walk(lattice: Lattice, start: np.ndarray, seed: np.ndarray) -> tuple[np.ndar
         word, node = word[going], node[going]
         if not len(word):
             break
-        chance = _chance(seed[word] + np.uint64(len(steps) + 1))
+        chance = _chances(seed[word] + np.uint64(len(steps) + 1))
         edge = lattice.first[node]
         later = np.flatnonzero(lattice.upto[edge] < chance)
         while len(later):
@@ -202,7 +204,9 @@ class Search:
         self.open: list[np.ndarray] = []
 
     def chance(self, purpose: int) -> float:
-        return float(_chance((self.key + 1_000_003 * (4 * len(self.paths) + purpose)) % 2**64)[0])
+        """A random number above 0 and below 1 for one decision of this text."""
+        text = f"{self.key}/{len(self.paths)}/{purpose}".encode()
+        return (int.from_bytes(blake2b(text, digest_size=6).digest()) + 0.5) / 2.0**48
 
     def next_value(self) -> float:
         """The highest noisy log-likelihood among all unexplored paths: a Gumbel value below the last one."""
@@ -299,7 +303,7 @@ def sample_segmentations(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarr
 def _sampler(model, samples: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             vocabulary = vocabulary or Vocabulary(model.value)
             keys = batch.column("key").to_numpy().view(np.uint64)
             searches, following, lattice = sample_segmentations(vocabulary, batch.column("text"), keys, samples)

@@ -131,9 +131,9 @@ def add_counts(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 class HashIndex:
     """Positions of 64-bit hashes in a sorted array of distinct ones, without a binary search."""
 
-    def __init__(self, hashes: np.ndarray):
-        # One start for about four hashes: a small table, and few steps from a start to a hash.
-        self.shift = np.uint64(64 - max(1, len(hashes).bit_length() - 2))
+    def __init__(self, hashes: np.ndarray, more_bits: int = -2):
+        # By default one start for about four hashes: a small table, and few steps from a start to a hash.
+        self.shift = np.uint64(64 - max(1, len(hashes).bit_length() + more_bits))
         starts = np.arange(1 << int(64 - self.shift), dtype=np.uint64) << self.shift
         self.starts = np.searchsorted(hashes, starts).astype(np.int32)
         self.hashes = np.append(hashes, np.uint64(2**64 - 1))
