@@ -79,7 +79,25 @@ def strip_ws(text: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """ISO-8601 text with an offset, with or without a fraction; null if unparsable."""
-    return F.try_to_timestamp(text, F.lit(ISO_READ_FORMAT))
+    micros = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")  # finer fractions are cut off
+    return F.try_to_timestamp(micros, F.lit(ISO_READ_FORMAT))
+
+
+def one_json_object(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON object; null for any other text.
+
+    The text is parsed as the only element of a list, as a parser stops after the first
+    complete value and would not see what follows it.  NaN and infinite numbers, which some
+    writers leave in, read as null."""
+    finite = F.regexp_replace(text, r":\s*-?(?:NaN|Infinity|INF)(?=\s*[,}])", ":null")
+    parsed = F.try_parse_json(F.concat(F.lit('{"a":['), finite, F.lit("]}")))
+    is_one = F.try_variant_get(parsed, "$.a[1]", "variant").isNull() & strip_ws(text).startswith("{")
+    return F.when(is_one, F.try_variant_get(parsed, "$.a[0]", "variant"))
+
+
+def json_type(value: Column, path: str) -> Column:
+    """Type name of a member of a variant, such as BIGINT or STRING; null where it is missing."""
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
 
 
 def iso_text(ts: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import monitoring as mon
-from flowlens.session import run_folder, shared_root, spread, table_path
+from flowlens.session import run_folder, shared_root, table_path
 from flowlens.sources import exports
 from flowlens.sources import prediction_log as plog
 
@@ -100,9 +100,8 @@ SELECT (SELECT count(*) FROM prediction_lines) AS lines,
 
 
 def log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed verdict-log rows; the lines are spread over every core first when
-    the table cannot split, so the JSON parse does not run in one task."""
-    lines = spread(plog.read_log_lines(spark, table_path(data_dir, "prediction_lines")), "line_id")
+    """Parsed verdict-log rows."""
+    lines = plog.read_log_lines(spark, table_path(data_dir, "prediction_lines"))
     return plog.parse_log_lines(lines)
 
 

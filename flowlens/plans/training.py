@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -22,13 +24,16 @@ from flowlens.operators import evaluation as ev
 from flowlens.operators import features as feat
 from flowlens.operators import models
 from flowlens.schemas import CATEGORICAL, VECTOR_ORDER
-from flowlens.session import path_exists, path_signature, run_folder, shared_root, spread, table_path, write_marker
+from flowlens.session import newest, path_signature, publish, run_folder, shared_root, table_path
 from flowlens.sources import connections as conn_io
 from flowlens.sources import metric_docs as docs_io
 
 log = logging.getLogger("flowlens")
 
 FOREST, LOGISTIC = "random_forest", "logistic_regression"
+# A forest draws its samples partition by partition, so the rows always lie in the same number of
+# partitions, whatever the cluster.  Raise it for training data beyond some 100 GB; the forest then changes.
+TRAINING_PARTITIONS = 32
 
 # SQL statement (DuckDB) for the CSV layout, split and category indices.
 CONNECTION_FIELDS_SQL = """
@@ -101,15 +106,9 @@ class ModelPaths:
     def features(self) -> str:
         return f"{self.root}/features"
 
-    @property
-    def complete(self) -> str:
-        return f"{self.root}/_COMPLETE"
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connection lines, spread over every core when the table cannot split,
-    so the 43-field parse does not run in one task."""
-    return spread(conn_io.read_connection_lines(spark, table_path(data_dir, "connection_lines")), "line_id")
+    return conn_io.read_connection_lines(spark, table_path(data_dir, "connection_lines"))
 
 
 def connection_csv_scan(spark: SparkSession, data_dir: str, source_file: str = "train") -> DataFrame:
@@ -178,20 +177,35 @@ def _holdout_predictions(model, prepared: DataFrame) -> DataFrame:
         "line_id", "label", "prediction", "probability_attack")
 
 
-def train_all(spark: SparkSession, records: DataFrame, paths: ModelPaths) -> DataFrame:
-    """Fit preprocessing, forest and logistic regression; evaluate, save, return the report.
+def in_training_layout(rows: DataFrame) -> DataFrame:
+    """``rows`` in an order and partitioning that depend on nothing but the line ids."""
+    return rows.repartition(TRAINING_PARTITIONS, "line_id").sortWithinPartitions("line_id")
+
+
+def prepare_features(spark: SparkSession, records: DataFrame, path: str) -> tuple[PipelineModel, DataFrame]:
+    """The fitted preprocessing and the feature table of all complete records, in the training layout.
 
     The records are parsed once and kept for the three passes of the
-    preprocessing fit and transform.  The prepared feature table is written
-    once to the shared folder and read back, which cuts the lineage before the
-    many passes of the two fits."""
-    rows = spread(feat.assign_split(records), "line_id").persist()
+    preprocessing fit and transform.  The feature table is written
+    to the shared folder and read back, which cuts the lineage before the
+    many passes of a model fit."""
+    rows = in_training_layout(feat.assign_split(records)).persist()
     try:
         prep = fit_preprocessing(rows)
-        _prepared(prep, rows).write.mode("overwrite").parquet(paths.features)
+        _prepared(prep, rows).write.parquet(path)
     finally:
         rows.unpersist()
-    prepared = spark.read.parquet(paths.features).persist()
+    return prep, in_training_layout(spark.read.parquet(path)).persist()
+
+
+def train_all(spark: SparkSession, records: DataFrame, home: str) -> ModelPaths:
+    """Fit preprocessing, forest and logistic regression; evaluate and save them in a new folder of ``home``.
+
+    The folder is published last: readers go on with the models before it until then, and a run
+    that breaks off changes nothing for them."""
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    paths = ModelPaths(f"{home}/{run}")
+    prep, prepared = prepare_features(spark, records, paths.features)
     try:
         train = prepared.filter(F.col("split") == feat.TRAIN)
         forest = models.random_forest().fit(train)
@@ -207,50 +221,47 @@ def train_all(spark: SparkSession, records: DataFrame, paths: ModelPaths) -> Dat
         models.save(models.combine(prep, logistic), paths.logistic)
     finally:
         prepared.unpersist()
-    write_marker(spark, paths.complete, "ok")
+    publish(spark, f"{home}/published", run)
     log.info("models saved under %s", paths.root)
-    return docs_io.read_document(spark, paths.metrics)
+    return paths
 
 
-def model_home(spark: SparkSession, data_dir: str) -> ModelPaths:
-    """The model folder of a connection table: keyed by its location, size and
+def model_home(spark: SparkSession, data_dir: str) -> str:
+    """The folder for the training runs of a connection table: keyed by its location, size and
     modification time, so a changed table gets new models."""
     source = table_path(data_dir, "connection_lines")
     key = hashlib.sha1(f"{source}|{path_signature(spark, source)}|{models.FOREST_PARAMS}".encode()).hexdigest()[:16]
-    return ModelPaths(f"{shared_root(spark)}/flowlens/models/{key}")
+    return f"{shared_root(spark)}/flowlens/models/{key}"
 
 
 def connection_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training entry point: always trains, then returns the hold-out metrics per model."""
-    paths = model_home(spark, data_dir)
-    return train_all(spark, connection_csv_scan(spark, data_dir), paths)
+    paths = train_all(spark, connection_csv_scan(spark, data_dir), model_home(spark, data_dir))
+    return docs_io.read_document(spark, paths.metrics)
 
 
 def ensure_models(spark: SparkSession, data_dir: str) -> ModelPaths:
-    """Models of this connection table, training them first if none are saved."""
-    paths = model_home(spark, data_dir)
-    if not path_exists(spark, paths.complete):
-        train_all(spark, connection_csv_scan(spark, data_dir), paths)
-    return paths
+    """The newest models of this connection table, training them first if none are published."""
+    home = model_home(spark, data_dir)
+    run = newest(spark, f"{home}/published")
+    return ModelPaths(f"{home}/{run}") if run else train_all(spark, connection_csv_scan(spark, data_dir), home)
 
 
-def _holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split_records(spark, data_dir)
-    return feat.complete_rows(rows.filter(F.col("split") == feat.HOLDOUT))
+def _train_and_score(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
+    """Fit one classifier on the training split and score the hold-out rows."""
+    _, prepared = prepare_features(spark, connection_csv_scan(spark, data_dir), run_folder(spark, "features"))
+    model = estimator.fit(prepared.filter(F.col("split") == feat.TRAIN))
+    return _holdout_predictions(model, prepared)
 
 
 def random_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out predictions of the forest trained on the training split."""
-    model = models.load(ensure_models(spark, data_dir).forest)
-    return models.scored_columns(model.transform(_holdout_rows(spark, data_dir))).select(
-        "line_id", "label", "prediction", "probability_attack")
+    """Hold-out predictions of a random forest trained on the training split."""
+    return _train_and_score(spark, data_dir, models.random_forest())
 
 
 def logistic_regression_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions of the logistic-regression baseline."""
-    model = models.load(ensure_models(spark, data_dir).logistic)
-    return models.scored_columns(model.transform(_holdout_rows(spark, data_dir))).select(
-        "line_id", "label", "prediction", "probability_attack")
+    return _train_and_score(spark, data_dir, models.logistic_regression())
 
 
 _MODEL_COLUMNS = ["protocol_type_idx", "service_idx", "flag_idx", "unscaled_features", "features",
@@ -260,14 +271,13 @@ _MODEL_COLUMNS = ["protocol_type_idx", "service_idx", "flag_idx", "unscaled_feat
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit preprocessing and forest, save them as one artefact, reload, and
     score the hold-out rows with both in the same pass."""
-    rows = split_records(spark, data_dir)
-    prep = fit_preprocessing(rows)
-    train = prep.transform(feat.complete_rows(rows.filter(F.col("split") == feat.TRAIN)))
-    fitted = models.combine(prep, models.random_forest().fit(train))
-    path = run_folder(spark, "round-trip") + "/forest_pipeline"
+    folder = run_folder(spark, "round-trip")
+    prep, prepared = prepare_features(spark, connection_csv_scan(spark, data_dir), f"{folder}/features")
+    fitted = models.combine(prep, models.random_forest().fit(prepared.filter(F.col("split") == feat.TRAIN)))
+    path = f"{folder}/forest_pipeline"
     models.save(fitted, path)
     reloaded = models.load(path)
-    holdout = feat.complete_rows(rows.filter(F.col("split") == feat.HOLDOUT))
+    holdout = split_records(spark, data_dir).filter(F.col("split") == feat.HOLDOUT)
     before = (models.scored_columns(fitted.transform(holdout))
               .withColumn("prediction_before", F.col("prediction"))
               .withColumn("probability_before", F.col("probability_attack"))
@@ -284,7 +294,8 @@ def holdout_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The 20 scored rows with the smallest line ids are logged as a sample."""
     model = models.load(ensure_models(spark, data_dir).forest)
     test = conn_io.parse_connections(_lines(spark, data_dir), "test")
-    scored = models.scored_columns(model.transform(test)).withColumn("model", F.lit(FOREST))
+    scored = models.scored_columns(model.transform(test)).select(
+        "line_id", "label", "prediction", "probability", "probability_attack", F.lit(FOREST).alias("model")).persist()
     sample = (scored.orderBy("line_id").limit(20)
               .select("line_id", "label", "prediction", vector_to_array("probability").alias("probability")))
     for row in sample.collect():

@@ -44,12 +44,10 @@ def shared_root(spark: SparkSession) -> str:
     Only when neither is configured, as in a local test session, a fresh local
     folder is created and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="flowlens-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -85,38 +83,22 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    try:
-        fs, jpath = _hadoop_fs(spark, path)
-        return bool(fs.exists(jpath))
-    except Exception:
-        return os.path.exists(local_path(path))
-
-
 def path_signature(spark: SparkSession, path: str) -> str:
     """Size and modification time of a file or folder, to detect changed inputs."""
-    try:
-        fs, jpath = _hadoop_fs(spark, path)
-        status = fs.getFileStatus(jpath)
-        size = fs.getContentSummary(jpath).getLength()
-        return f"{size}:{status.getModificationTime()}"
-    except Exception:
-        st = os.stat(local_path(path))
-        return f"{st.st_size}:{int(st.st_mtime * 1000)}"
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (overwriting)."""
-    try:
-        fs, jpath = _hadoop_fs(spark, path)
-        out = fs.create(jpath, True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-    except Exception:
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
-        with open(local_path(path), "w", encoding="utf-8") as fh:
-            fh.write(text)
+    fs, jpath = _hadoop_fs(spark, path)
+    return f"{fs.getContentSummary(jpath).getLength()}:{fs.getFileStatus(jpath).getModificationTime()}"
+
+
+def publish(spark: SparkSession, folder: str, name: str) -> None:
+    """Add an empty file ``name`` to ``folder``, which makes it the newest entry there."""
+    fs, jpath = _hadoop_fs(spark, f"{folder}/{name}")
+    fs.create(jpath, False).close()
+
+
+def newest(spark: SparkSession, folder: str) -> str | None:
+    """The last name published in ``folder``, in order of names."""
+    fs, jpath = _hadoop_fs(spark, folder)
+    return max((s.getPath().getName() for s in fs.listStatus(jpath)), default=None) if fs.exists(jpath) else None
 
 
 def write_single_parquet(spark: SparkSession, df, target_file: str) -> str:
@@ -135,18 +117,3 @@ def write_single_parquet(spark: SparkSession, df, target_file: str) -> str:
     fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target_file))
     fs.delete(jtmp, True)
     return target_file
-
-
-def spread(df, *keys: str):
-    """Hash-partition ``df`` by ``keys`` over every core when its scan yields fewer
-    partitions than the cluster has cores; otherwise return it unchanged.
-
-    CPU-heavy steps (forest fits and forest scoring) would otherwise run in one
-    task on an input that cannot split, such as a single row group or a
-    compressed text file.  A large input already has more splits than cores
-    and is never shuffled here.  Partitioning by a key keeps the row layout,
-    and so any seeded per-partition sampling, the same from run to run."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)

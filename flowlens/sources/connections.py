@@ -19,45 +19,42 @@ TEXT_FIELDS = {1: "protocol_type", 2: "service", 3: "flag", 41: "raw_label"}
 DOUBLE_FIELDS = {0: "duration", 4: "src_bytes", 5: "dst_bytes"}
 INTEGER_FIELDS = {6: "land", 7: "wrong_fragment", 8: "urgent", 42: "difficulty"}
 NUMERIC_POSITIONS = [0, *range(4, 41)]
-INTEGER_POSITIONS = [6, 7, 8, 42]
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_SEPARATOR = "\u0001"
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_NUMBERS = f"^(?:{_NUMBER}(?:{_SEPARATOR}{_NUMBER})*)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
-# One CSV field followed by its comma: a double-quoted field (doubled quotes
-# inside) or plain text without commas and quotes.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*),'
+_CSV_SCHEMA = ", ".join(f"_{i} string" for i in range(CONNECTION_FIELD_COUNT)) + ", _corrupt string"
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def _field_values(line: Column) -> Column:
-    """CSV fields of a line: quotes removed from quoted fields, empty fields null."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-    def value(x: Column) -> Column:
-        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-        inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
-        text = F.when(quoted, inner).otherwise(x)
-        return F.when(text != F.lit(""), text)
-    return F.transform(raw, value)
+def field_count(line: Column) -> Column:
+    """Number of CSV fields of a line: commas inside quotes do not count."""
+    return F.length(F.regexp_replace(F.regexp_replace(line, '"[^"]*"', ""), "[^,]", "")) + 1
 
 
 def classify_connection_lines(lines: DataFrame) -> DataFrame:
     """Tag connection lines ``empty``, ``field_count``, ``bad_value`` or ``valid``
-    and parse the typed fields.  Input: ``line_id``, ``source_file``, ``line``."""
-    df = with_parsed(lines, _field_values(F.col("line")), "_v")
-    v = F.col("_v")
-    numeric = F.concat(F.slice(v, 1, 1), F.slice(v, 5, 37))
-    integer = F.concat(F.slice(v, 7, 3), F.slice(v, 43, 1))
-    bad = (F.exists(numeric, lambda x: x.isNotNull() & ~x.rlike(_NUMBER))
-           | F.exists(integer, lambda x: x.isNotNull() & ~x.rlike(_INTEGER)))
-    n = F.size(v)
+    and parse the typed fields.  Input: ``line_id``, ``source_file``, ``line``.
+
+    A value is bad when a numeric field is no number, when an integer field is none or does
+    not fit, or when a quote is left open."""
+    df = with_parsed(lines, F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS), "_v")
+    value = lambda i: F.nullif(F.col(f"_v._{i}"), F.lit(""))
+    bad = F.col("_v._corrupt").isNotNull() | ~F.concat_ws(
+        _SEPARATOR, *[value(i) for i in NUMERIC_POSITIONS]).rlike(_NUMBERS)
+    for i in INTEGER_FIELDS:
+        bad |= F.coalesce(~value(i).rlike(_INTEGER), F.lit(False)) | (
+            value(i).isNotNull() & value(i).try_cast("int").isNull())
+    n = field_count(F.col("line"))
     empty = F.coalesce(F.col("line") == F.lit(""), F.lit(True))
     status = (F.when(empty, F.lit("empty"))
+              .when(~bad, F.lit("valid"))
               .when(n != CONNECTION_FIELD_COUNT, F.lit("field_count"))
-              .when(bad, F.lit("bad_value"))
-              .otherwise(F.lit("valid")))
-    typed = ([F.get(v, i).alias(name) for i, name in TEXT_FIELDS.items()]
-             + [F.get(v, i).try_cast("double").alias(name) for i, name in DOUBLE_FIELDS.items()]
-             + [F.get(v, i).try_cast("int").alias(name) for i, name in INTEGER_FIELDS.items()])
+              .otherwise(F.lit("bad_value")))
+    typed = ([value(i).alias(name) for i, name in TEXT_FIELDS.items()]
+             + [value(i).try_cast("double").alias(name) for i, name in DOUBLE_FIELDS.items()]
+             + [value(i).try_cast("int").alias(name) for i, name in INTEGER_FIELDS.items()])
     return df.select("line_id", "source_file", "line", n.cast("int").alias("fields"),
                      status.alias("status"), *typed)
 

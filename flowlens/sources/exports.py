@@ -11,7 +11,12 @@ from flowlens.functions.columns import iso_text
 EXPORT_COLUMNS = ["captured_at", "src_ip", "dst_ip", "sport", "dport", "protocol_type",
                   "service", "flag", "prediction", "verdict"]
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-                "nullValue": "", "emptyValue": '""', "lineSep": "\n"}
+                "nullValue": "", "emptyValue": '""', "lineSep": "\n",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# When reading, a field without text is null and a quoted empty one is empty text; the stand-in for
+# null must differ from both.
+_READ_OPTIONS = {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true"}
 
 
 def write_history_csv(rows: DataFrame, path: str) -> None:
@@ -35,5 +40,5 @@ def write_history_csv(rows: DataFrame, path: str) -> None:
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported history CSV back as text columns, in file order."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS | _READ_OPTIONS)
             .csv(path))

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.functions.columns import strip_ws
+from flowlens.functions.columns import json_type, one_json_object, with_parsed
 from flowlens.schemas import CONFUSION_CELLS, METRIC_NAMES
 
-_VALUE_SCHEMA = T.StructType(
-    [T.StructField(m, T.DoubleType()) for m in METRIC_NAMES]
-    + [T.StructField("confusion_matrix", T.StructType([T.StructField(c, T.LongType()) for c in CONFUSION_CELLS]))])
 _TOP_SCHEMA = T.MapType(T.StringType(), T.StringType())
 _OPTIONS = {"mode": "PERMISSIVE"}
 
@@ -25,15 +22,17 @@ def explode_document(docs: DataFrame, body: str = "body") -> DataFrame:
     A body that is not one complete JSON object gives no rows; so does an
     empty object.  Top-level members whose value is not an object are
     skipped.  Members that are missing, null or not numbers read as null."""
-    text = strip_ws(F.col(body))
-    top = F.when(text.startswith("{") & text.endswith("}"), F.from_json(F.col(body), _TOP_SCHEMA, _OPTIONS))
+    top = F.when(one_json_object(F.col(body)).isNotNull(), F.from_json(F.col(body), _TOP_SCHEMA, _OPTIONS))
     other = [c for c in docs.columns if c != body]
     exploded = docs.select(*other, F.explode(top).alias("model", "_v"))
-    parsed = (exploded.filter(strip_ws("_v").startswith("{"))
-              .withColumn("_m", F.from_json(F.col("_v"), _VALUE_SCHEMA, _OPTIONS)))
-    return parsed.select(*other, "model",
-                         *[F.col(f"_m.{m}").alias(m) for m in METRIC_NAMES],
-                         *[F.col(f"_m.confusion_matrix.{c}").alias(c) for c in CONFUSION_CELLS])
+    parsed = with_parsed(exploded, one_json_object(F.col("_v")), "_m").filter(F.col("_m").isNotNull())
+
+    def number(path: str, types: str, kind: str) -> Column:
+        return F.when(json_type(F.col("_m"), path).rlike(types), F.try_variant_get("_m", path, kind))
+
+    return parsed.select(
+        *other, "model", *[number(f"$.{m}", "^(BIGINT|DOUBLE|FLOAT|DECIMAL)", "double").alias(m) for m in METRIC_NAMES],
+        *[number(f"$.confusion_matrix.{c}", "^BIGINT", "long").alias(c) for c in CONFUSION_CELLS])
 
 
 def read_metric_docs(spark: SparkSession, path: str) -> DataFrame:

@@ -10,22 +10,14 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from flowlens.functions.columns import parse_iso_time, strip_ws, verdict_label, with_parsed
-from flowlens.schemas import LOG_COLUMNS, LOG_SCHEMA, LOG_TEXT_FIELDS
+from flowlens.functions.columns import (json_type, one_json_object, parse_iso_time, strip_ws, verdict_label,
+                                        with_parsed)
+from flowlens.schemas import LOG_COLUMNS, LOG_SCHEMA
 
-# Every field is read as JSON text first, so a wrongly typed value nulls only
-# that field; the corrupt-record column marks lines that are not valid JSON.
-_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in LOG_TEXT_FIELDS]
-                            + [T.StructField("_corrupt", T.StringType())])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-_INTEGER_TEXT = r"^-?[0-9]+$"
-
-
-def _as_int(text: Column) -> Column:
-    """Integer value of JSON text; null when missing, null or not an integer."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+def _integer(value: Column, field: str) -> Column:
+    """Integer member of a JSON object; null when missing, null or not an integer."""
+    return F.when(json_type(value, f"$.{field}") == "BIGINT", F.try_variant_get(value, f"$.{field}", "int"))
 
 
 def classify_log_lines(lines: DataFrame) -> DataFrame:
@@ -33,27 +25,17 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
 
     Input columns: ``line_id``, ``line``.  Output: the log columns plus ``line``
     and ``status``."""
-    parsed = F.from_json(F.col("line"), _TEXT_SCHEMA, _OPTIONS)
-    text = strip_ws(F.col("line"))
-    blank = F.coalesce(text == F.lit(""), F.lit(True))
-    broken = (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()
-              | ~text.startswith("{") | ~text.endswith("}"))
-    df = with_parsed(lines.select("line_id", "line"), parsed, "_j")
-    prediction = _as_int(F.col("_j.prediction"))
+    df = with_parsed(lines.select("line_id", "line"), one_json_object(F.col("line")), "_j")
+    value = F.col("_j")
+    text = lambda field: F.try_variant_get(value, f"$.{field}", "string").alias(field)
+    blank = F.coalesce(strip_ws(F.col("line")) == F.lit(""), F.lit(True))
+    prediction = _integer(value, "prediction")
     return df.select(
-        "line_id",
-        parse_iso_time(F.col("_j.captured_at")).alias("captured_at"),
-        F.col("_j.src_ip").alias("src_ip"),
-        F.col("_j.dst_ip").alias("dst_ip"),
-        _as_int(F.col("_j.sport")).alias("sport"),
-        _as_int(F.col("_j.dport")).alias("dport"),
-        F.col("_j.protocol_type").alias("protocol_type"),
-        F.col("_j.service").alias("service"),
-        F.col("_j.flag").alias("flag"),
-        prediction.alias("prediction"),
-        verdict_label(prediction).alias("verdict"),
-        "line",
-        F.when(blank, F.lit("blank")).when(broken, F.lit("broken")).otherwise(F.lit("row")).alias("status"),
+        "line_id", parse_iso_time(text("captured_at")).alias("captured_at"), text("src_ip"), text("dst_ip"),
+        _integer(value, "sport").alias("sport"), _integer(value, "dport").alias("dport"),
+        text("protocol_type"), text("service"), text("flag"),
+        prediction.alias("prediction"), verdict_label(prediction).alias("verdict"), "line",
+        F.when(blank, F.lit("blank")).when(value.isNull(), F.lit("broken")).otherwise(F.lit("row")).alias("status"),
     )
 
 
@@ -74,7 +56,7 @@ def log_quality(lines: DataFrame) -> DataFrame:
         F.count_if(is_row).alias("rows"),
         F.count_if(is_row & F.col("verdict").isNull()).alias("null_verdict"),
         F.count_if(is_row & F.col("captured_at").isNull()).alias("null_time"),
-        (F.count_if(is_row) - F.count_distinct(F.when(is_row, F.col("line")))).alias("repeated"),
+        (F.count_if(is_row) - F.count_distinct(F.when(is_row, F.unhex(F.md5("line"))))).alias("repeated"),
     )
 
 
@@ -89,15 +71,10 @@ def empty_log(spark: SparkSession) -> DataFrame:
 
 def read_json_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a verdict log written as JSON-lines files (for example by the
-    scoring stream).  A missing or empty log gives an empty typed frame."""
+    scoring stream); broken lines are skipped.  A missing or empty log gives an empty typed frame."""
     try:
-        raw = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in LOG_TEXT_FIELDS]
-                                             + [T.StructField("line_id", T.LongType())])).json(path)
+        raw = spark.read.text(path)
     except AnalysisException:
         return empty_log(spark)
-    prediction = _as_int(F.col("prediction"))
-    return raw.select(
-        F.col("line_id"), parse_iso_time(F.col("captured_at")).alias("captured_at"),
-        "src_ip", "dst_ip", _as_int(F.col("sport")).alias("sport"), _as_int(F.col("dport")).alias("dport"),
-        "protocol_type", "service", "flag", prediction.alias("prediction"),
-        verdict_label(prediction).alias("verdict"))
+    line_id = F.get_json_object("value", "$.line_id").try_cast("long")
+    return parse_log_lines(raw.select(line_id.alias("line_id"), F.col("value").alias("line")))

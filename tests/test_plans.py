@@ -49,21 +49,3 @@ def test_flow_lines_are_parsed_once(spark, small_dir):
     plan = physical(rio.valid_flow_records(lines))
     assert plan.count("from_json(") == 1, plan
     assert rio.valid_flow_records(lines).filter(F.col("duration").isNull()).count() == 0
-
-
-def test_spread_moves_a_single_partition_over_every_core_and_keeps_rows(spark):
-    from flowlens.session import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "line_id")
-    out = spread(one, "line_id")
-    assert out.rdd.getNumPartitions() == cores
-    assert sorted(r["line_id"] for r in out.collect()) == list(range(1000))
-    # the same layout on every run
-    assert spread(one, "line_id").rdd.glom().map(len).collect() == out.rdd.glom().map(len).collect()
-
-
-def test_spread_leaves_a_split_input_without_an_exchange(spark):
-    from flowlens.session import spread
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores)
-    assert operators(physical(spread(wide, "id")), "Exchange") == 0
