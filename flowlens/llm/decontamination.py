@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.shared import kept, table, written
-from flowlens.llm.words import split_words
+from flowlens.llm.words import release_memory, split_words
 
 WINDOW = 13
 # An automaton takes about 1.2 KB for each byte of benchmark text: 13 windows cover it, at some 90 bytes a node.
@@ -133,6 +133,8 @@ def _scanner(spark: SparkSession, items: list[tuple[str | None, str | None]], wi
                              "word_spans": [{"first": a, "last": b} for a, b in runs],
                              "text_spans": text_spans(text, runs)})
             yield pa.array(rows, kind)
+            del rows
+            release_memory()
 
     return scan
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.llm.shared import table
-from flowlens.llm.words import text_bytes
+from flowlens.llm.words import release_memory, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -188,6 +188,7 @@ def predictor(spark: SparkSession, network: ByteNetwork):
         for texts in batches:
             names, scores = classify(shared.value, texts)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
+        release_memory()
 
     return predict
 

@@ -35,6 +35,7 @@ SIMILARITY = 0.8
 TRIES, DEPTH = 32, 8
 RECALL = 0.9999
 BLOCK = 1000         # texts of a large group on each side of one comparison
+TEXT_AT_ONCE = 2 << 20
 COLUMNS = 4096       # word runs compared at once
 
 _SEEDS = mix(np.arange(1, TRIES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -66,7 +67,7 @@ def word_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _label(prefix: int):
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One hash for every trie: the trie and the prefix of the text's label in it."""
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             runs, first = word_runs(batch.column("text"))
             has = np.diff(first) > 0
             batch, start = batch.filter(pa.array(has)), first[:-1][has]

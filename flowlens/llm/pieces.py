@@ -33,14 +33,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.shared import table
-from flowlens.llm.words import HashIndex, Words, mix, slices, text_bytes, word_hashes
+from flowlens.llm.words import HashIndex, Words, mix, release_memory, slices, text_bytes, word_hashes
 
 SAMPLES = 2
 MODEL = "piece_bpe_32k.model"
 # The vocabulary is ranked but has no probabilities: a piece is taken to be as frequent as Zipf's law has it.
 ZIPF_SHIFT = 10.0
 SPACE = 0x20
-TEXT_AT_ONCE = 2 << 20   # bytes; a lattice takes some 200 times as much as its distinct words
+TEXT_AT_ONCE = 1 << 20   # bytes; a lattice takes some 200 times as much as its distinct words
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -321,6 +321,8 @@ def _sampler(model, samples: int):
                 [batch.column("row").take(pa.array(row)), pa.array(rank, pa.int32()), pieces,
                  pa.array(score, pa.float64()), pa.array(inclusion, pa.float64())],
                 ["row", "sample", "pieces", "log_prob", "log_inclusion"])
+            del searches, lattice, paths, pieces
+            release_memory()
 
     return sample
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.llm.shared import table
+from flowlens.llm.words import release_memory
 
 ROUNDS = 8
 # Pseudonyms of a public data set need a secret key; this one only makes runs repeatable.
@@ -204,6 +205,8 @@ def _pseudonyms(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
             [pa.array([text for text, _ in done], pa.string()),
              pa.array([list(counts.items()) for _, counts in done], pa.map_(pa.string(), pa.int64()))],
             ["text", "replaced"])
+        del done
+        release_memory()
 
 
 def replace_personal_data(docs: DataFrame, key: str = DEMO_KEY, text: str = "text",

@@ -8,6 +8,7 @@ be cut without decoding them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,6 +51,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    A Python worker lives on between tasks, and would keep the peak of its largest one."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in pieces with at most ``limit`` bytes of text (one longer text stands alone)."""
     for batch in batches:
@@ -59,6 +70,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    release_memory()
 
 
 def split_words(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = False) -> Words:
