@@ -5,9 +5,8 @@ Class 1 (attack) is the positive class.  Every metric is computed per group
 
 ROC area needs, for every score, how many negatives score lower: a prefix sum
 over the score order.  A single ordered window would put each model into one
-task, so the prefix sum is split in two levels: scores go to monotone buckets
-(fixed steps of the log-odds), bucket totals are accumulated over the small
-bucket table, and only the distinct scores of one bucket share a task.
+task, so the prefix sum is split in two levels: inside ranges of scores, and
+over the totals of the ranges.
 """
 
 from __future__ import annotations
@@ -34,15 +33,16 @@ def _bucket(score: Column) -> Column:
             .otherwise(inner).cast("int"))
 
 
+def _cells(label: str, prediction: str) -> dict[str, Column]:
+    y, p = F.col(label), F.col(prediction)
+    return {"tp": (y == 1) & (p == 1), "fp": (y == 0) & (p == 1), "tn": (y == 0) & (p == 0), "fn": (y == 1) & (p == 0)}
+
+
 def confusion_matrix(scored: DataFrame, group: Sequence[str] = ("model",), label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """tp, fp, tn, fn per group; rows with a label or prediction outside {0, 1} count nowhere."""
-    y, p = F.col(label), F.col(prediction)
     return scored.groupBy(*group).agg(
-        F.count_if((y == 1) & (p == 1)).alias("tp"),
-        F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 0) & (p == 0)).alias("tn"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"))
+        *[F.count_if(condition).alias(name) for name, condition in _cells(label, prediction).items()])
 
 
 def _score_points(scored: DataFrame, group: Sequence[str], label: str, score: Column) -> DataFrame:
@@ -86,19 +86,39 @@ def _with_offsets(points: DataFrame, group: Sequence[str]) -> DataFrame:
                 .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
 
 
+def _curve_totals(scored: DataFrame, group: Sequence[str], label: str, score: Column,
+                  cells: dict[str, Column]) -> DataFrame:
+    """ROC area and the number of rows of each of ``cells`` per group, from one scan.
+
+    Rows are first counted per distinct score; only these counts are sorted.
+    Ranges of scores, split evenly over the tasks, sum their ranked pairs on
+    their own, and each range then adds the negatives of the ranges below it."""
+    y, s = F.col(label), score.cast("double")
+    ranked = F.col("_s").isNotNull()
+    points = (scored.withColumn("_s", F.when(~F.isnan(s), s)).groupBy(*group, "_s")
+              .agg(F.count_if(ranked & (y == 1)).alias("_pos"), F.count_if(ranked & (y == 0)).alias("_neg"),
+                   *[F.count_if(condition).alias(name) for name, condition in cells.items()])
+              .repartitionByRange(*group, "_s").withColumn("_range", F.spark_partition_id()))
+    counts = ["_pos", "_neg", *cells]
+
+    def below(order: str, *keys: str) -> Column:
+        lower = Window.partitionBy(*group, *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_neg").over(lower), F.lit(0))
+
+    ranges = (points.withColumn("_pairs", F.col("_pos") * (below("_s", "_range") + F.col("_neg") * F.lit(0.5)))
+              .groupBy(*group, "_range").agg(*[F.sum(c).alias(c) for c in ["_pairs", *counts]]))
+    pairs = F.col("_pairs") + F.col("_pos") * below("_range")
+    totals = ranges.withColumn("_pairs", pairs).groupBy(*group).agg(*[F.sum(c).alias(c) for c in ["_pairs", *counts]])
+    area = F.try_divide("_pairs", F.col("_pos").cast("double") * F.col("_neg"))
+    return totals.select(*group, area.alias("auc"), *cells)
+
+
 def roc_auc(scored: DataFrame, group: Sequence[str] = ("model",), label: str = "label",
             score: Column | None = None) -> DataFrame:
     """Exact area under the ROC curve per group: the share of (positive,
     negative) pairs ranked correctly, ties counting one half.  Null when a
     group has no positive or no negative row."""
-    score = F.col("score") if score is None else score
-    pts = _with_offsets(_score_points(scored, group, label, score), group)
-    contrib = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))
-    auc = (pts.groupBy(*group)
-           .agg(F.sum(contrib).alias("_c"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
-           .select(*group, F.when((F.col("_P") > 0) & (F.col("_N") > 0),
-                                  F.col("_c") / (F.col("_P").cast("double") * F.col("_N"))).alias("auc")))
-    return _every_group(scored, group, auc)
+    return _curve_totals(scored, group, label, F.col("score") if score is None else score, {})
 
 
 def _every_group(scored: DataFrame, group: Sequence[str], result: DataFrame) -> DataFrame:
@@ -175,6 +195,6 @@ def evaluation_report(scored: DataFrame, group: Sequence[str] = ("model",), labe
     """ROC area, accuracy, weighted precision, recall and F1, and the
     confusion cells per group, over rows whose label and prediction are 0 or 1."""
     rows = scored.filter(F.col(label).isin(0, 1) & F.col(prediction).isin(0, 1))
-    cells = metrics_from_cells(confusion_matrix(rows, group, label, prediction))
-    auc = roc_auc(rows, group, label, score)
-    return cells.join(auc, on=list(group), how="left").select(*group, *REPORT_COLUMNS)
+    score = F.col("score") if score is None else score
+    totals = _curve_totals(rows, group, label, score, _cells(label, prediction))
+    return metrics_from_cells(totals).select(*group, *REPORT_COLUMNS)

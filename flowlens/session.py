@@ -95,10 +95,15 @@ def publish(spark: SparkSession, folder: str, name: str) -> None:
     fs.create(jpath, False).close()
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    fs, jpath = _hadoop_fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def newest(spark: SparkSession, folder: str) -> str | None:
     """The last name published in ``folder``, in order of names."""
-    fs, jpath = _hadoop_fs(spark, folder)
-    return max((s.getPath().getName() for s in fs.listStatus(jpath)), default=None) if fs.exists(jpath) else None
+    return max(entries(spark, folder), default=None)
 
 
 def write_single_parquet(spark: SparkSession, df, target_file: str) -> str:

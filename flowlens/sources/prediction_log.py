@@ -69,11 +69,13 @@ def empty_log(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def read_json_log(spark: SparkSession, path: str) -> DataFrame:
+def read_json_log(spark: SparkSession, *paths: str) -> DataFrame:
     """Read a verdict log written as JSON-lines files (for example by the
     scoring stream); broken lines are skipped.  A missing or empty log gives an empty typed frame."""
+    if not paths:
+        return empty_log(spark)
     try:
-        raw = spark.read.text(path)
+        raw = spark.read.option("recursiveFileLookup", "true").text(list(paths))
     except AnalysisException:
         return empty_log(spark)
     line_id = F.get_json_object("value", "$.line_id").try_cast("long")

@@ -1,7 +1,6 @@
-"""Running a streaming query to the end of its available input.
+"""Running streaming queries, continuously or to the end of their available input.
 
-``run_to_end`` starts a query with the ``availableNow`` trigger (or uses a
-started one), waits for it, and gathers the progress of every micro-batch so
+``start`` starts a query either way.  ``run_to_end`` waits for one that ends and gathers the progress of every micro-batch so
 that drop counters such as ``numRowsDroppedByWatermark`` are reported for the
 whole run, not only for the most recent batches.
 """
@@ -11,11 +10,19 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger("flowlens")
 
 
+def start(writer: DataStreamWriter, trigger_seconds: float | None = None) -> StreamingQuery:
+    """Start a query that looks for new files every ``trigger_seconds`` until it is
+    stopped; without an interval it ends when the current files are done."""
+    if trigger_seconds:
+        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+    return writer.trigger(availableNow=True).start()
+
+
 def run_to_end(query: StreamingQuery, poll_seconds: float = 0.5) -> list[dict]:
     """Wait until the query stops and return the progress of every batch it ran."""
     seen: dict[int, dict] = {}

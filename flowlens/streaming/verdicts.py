@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from flowlens.session import write_single_parquet
 from flowlens.sources import prediction_log as plog
-from flowlens.streaming.runner import dropped_by_watermark, run_to_end
+from flowlens.streaming.runner import dropped_by_watermark, run_to_end, start
 
 log = logging.getLogger("flowlens")
 
@@ -42,8 +42,9 @@ def write_end_of_log(spark: SparkSession, folder: str) -> str:
 
 
 def verdict_bucket_stream(lines: DataFrame, bucket_seconds: int = 10, lateness: str = "6 hours") -> DataFrame:
-    rows = plog.parse_log_lines(lines).filter(F.col("captured_at").isNotNull() & F.col("verdict").isNotNull())
-    counts = (rows.withWatermark("captured_at", lateness)
+    # Rows without a verdict are not counted, but their times move the watermark too.
+    rows = plog.parse_log_lines(lines).filter(F.col("captured_at").isNotNull())
+    counts = (rows.withWatermark("captured_at", lateness).filter(F.col("verdict").isNotNull())
               .groupBy(F.window("captured_at", f"{bucket_seconds} seconds"), "verdict")
               .agg(F.count(F.lit(1)).alias("count")))
     return counts.select(F.col("window.start").alias("captured_at"), "verdict", "count")
@@ -51,12 +52,14 @@ def verdict_bucket_stream(lines: DataFrame, bucket_seconds: int = 10, lateness:
 
 def run_verdict_buckets(spark: SparkSession, source: str, output: str, checkpoint: str,
                         bucket_seconds: int = 10, lateness: str = "6 hours",
-                        files_per_trigger: int | None = 1) -> dict:
+                        files_per_trigger: int | None = 1, trigger_seconds: float | None = None) -> dict:
     """Append each closed (bucket, verdict) count to a Parquet folder (exactly-once file sink)."""
     counts = verdict_bucket_stream(read_log_line_stream(spark, source, files_per_trigger), bucket_seconds, lateness)
-    query = (counts.writeStream.outputMode("append").format("parquet")
-             .option("path", output).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = (counts.writeStream.outputMode("append").format("parquet")
+              .option("path", output).option("checkpointLocation", checkpoint))
+    query = start(writer, trigger_seconds)
+    if trigger_seconds:
+        return {"query": query}
     progress = run_to_end(query)
     report = {"batches": len(progress), "dropped_late": dropped_by_watermark(progress)}
     log.info("verdict bucket stream: %s", report)
@@ -69,7 +72,7 @@ def protocol_count_stream(lines: DataFrame) -> DataFrame:
 
 
 def run_verdicts_by_protocol(spark: SparkSession, source: str, output: str, checkpoint: str,
-                             files_per_trigger: int | None = 1) -> dict:
+                             files_per_trigger: int | None = 1, trigger_seconds: float | None = None) -> dict:
     """Keep running counts per (protocol, verdict); each batch's updated counts
     go to a folder of their own, so a replayed batch rewrites rather than adds."""
     counts = protocol_count_stream(read_log_line_stream(spark, source, files_per_trigger))
@@ -78,8 +81,10 @@ def run_verdicts_by_protocol(spark: SparkSession, source: str, output: str, chec
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    query = start(writer, trigger_seconds)
+    if trigger_seconds:
+        return {"query": query}
     progress = run_to_end(query)
     report = {"batches": len(progress)}
     log.info("verdicts by protocol stream: %s", report)

@@ -49,3 +49,8 @@ def test_flow_lines_are_parsed_once(spark, small_dir):
     plan = physical(rio.valid_flow_records(lines))
     assert plan.count("from_json(") == 1, plan
     assert rio.valid_flow_records(lines).filter(F.col("duration").isNull()).count() == 0
+
+
+def test_evaluation_scans_its_rows_once(spark, small_dir):
+    for job in (evaluation.evaluation_report, evaluation.roc_auc):
+        assert operators(physical(job(spark, small_dir)), "Scan parquet") == 1

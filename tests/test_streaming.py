@@ -4,8 +4,10 @@ import datetime as dt
 import os
 import time
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from flowlens.__main__ import main
 from flowlens.operators import flows as ops
 from flowlens.operators import monitoring as mon
 from flowlens.plans import scoring as scoring_jobs
@@ -117,7 +119,6 @@ def test_flow_scoring_is_exactly_once_across_restart(spark, small_dir, scratch):
     logged = sscore.read_log(spark, f"{out}/log").drop("batch_id").collect()
     subset = lines.filter(F.col("file_name").isin(names))
     from flowlens.sources import flow_records as rio
-    from pyspark.ml import PipelineModel
     batch = scoring_jobs.score_flows(PipelineModel.load(model), rio.valid_flow_records(subset)).collect()
     assert len(logged) == len({r["line_id"] for r in logged})
     assert sorted(map(tuple, logged)) == sorted(map(tuple, batch))
@@ -127,6 +128,9 @@ def test_flow_scoring_is_exactly_once_across_restart(spark, small_dir, scratch):
     assert summary["attacks"] == sum(r["prediction"] == 1 for r in batch)
     assert dashboard_rows.filter(F.col("captured_at").isNull()).count() == \
         sum(r["captured_at"] is None for r in batch)
+    for n in (3, len(batch), 10 * len(batch)):
+        newest = sscore.newest_verdicts(spark, f"{out}/log", n).collect()
+        assert sorted(map(tuple, newest)) == sorted(map(tuple, mon.latest(dashboard_rows, n).collect()))
     counts = sscore.batch_counts(spark, out).collect()
     assert sum(r["flows_scored"] for r in counts) == len(batch)
     assert sorted(r["batch"] for r in counts) == list(range(len(counts)))
@@ -170,7 +174,6 @@ def test_scoring_raw_sensor_files(spark, small_dir, scratch):
     got = sscore.read_log(spark, f"{out}/log", with_source=True).collect()
     position = {(name, n): line_id for line_id, name, n in expected}
     from flowlens.sources import flow_records as rio
-    from pyspark.ml import PipelineModel
     subset = lines.filter(F.col("file_name").isin(names))
     want = {r["line_id"]: r for r in scoring_jobs.score_flows(PipelineModel.load(model),
                                                               rio.valid_flow_records(subset)).collect()}
@@ -178,3 +181,50 @@ def test_scoring_raw_sensor_files(spark, small_dir, scratch):
     for r in got:
         w = want[position[(r["file_name"], r["line_no"])]]
         assert (r["prediction"], r["src_ip"], r["captured_at"]) == (w["prediction"], w["src_ip"], w["captured_at"])
+
+
+def test_newest_verdicts_leave_older_days_alone(spark, scratch):
+    log = f"{scratch}/log"
+    assert sscore.newest_verdicts(spark, log, 5).count() == 0
+    days = spark.range(40).selectExpr(
+        "id AS flow_id", "CASE WHEN id < 4 THEN NULL ELSE timestamp'2026-03-01' + make_interval(0, 0, 0, int(id / 10)) END "
+        "AS captured_at", "'10.0.0.1' AS src_ip", "'10.0.0.2' AS dst_ip", "1 AS sport", "80 AS dport",
+        "'tcp' AS protocol_type", "'http' AS service", "'SF' AS flag", "0 AS prediction")
+    sscore.write_log_batch(days, log, "flow_id", 0)
+    newest = sscore.newest_verdicts(spark, log, 12)
+    assert sorted(r["line_id"] for r in newest.collect()) == [28, 29, *range(30, 40)]
+    assert {path.split("date=")[1][:10] for path in newest.inputFiles()} == {"2026-03-03", "2026-03-04"}
+    assert sscore.newest_verdicts(spark, log, 38).filter("captured_at IS NULL").count() == 2
+
+
+def test_file_positions_follow_batch_then_time(spark, scratch):
+    rows = [(b, f, dt.datetime(2026, 3, 1, 0, 0, t), 1) for b, f, t in
+            [(0, "z", 1), (0, "a", 2), (1, "m", 3), (25_000, "b", 5), (25_000, "c", 4)]]
+    (spark.createDataFrame(rows, "batch_id long, file_name string, file_time timestamp, prediction int")
+     .write.partitionBy("batch_id").json(f"{scratch}/log"))
+    counts = sscore.batch_counts(spark, scratch).orderBy("batch").collect()
+    assert [(r["batch"], r["file_name"]) for r in counts] == list(enumerate("zamcb"))
+
+
+def test_packets_to_sensor_files_to_verdicts(spark, small_dir, scratch):
+    """The assembler keeps running while the scorer, started from the shell, reads its files."""
+    model = ensure_models(spark, small_dir).forest
+    src, sensor, live = f"{scratch}/packets", f"{scratch}/sensor", f"{scratch}/live"
+    rows = packet_rows(1, 0) + packet_rows(100, 60)
+    add_file(spark, spark.createDataFrame(rows[:30], PACKET_SCHEMA), src, "p0")
+    query = sflows.run_sensor_file_assembly(spark, src, sensor, f"{scratch}/c1", trigger_seconds=0.5)["query"]
+    try:
+        query.processAllAvailable()
+        add_file(spark, spark.createDataFrame(rows[30:], PACKET_SCHEMA), src, "p1")
+        sflows.write_end_of_input(spark, src)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    for _ in range(2):  # the second run finds nothing new
+        assert main(["score", sensor, live, f"{scratch}/c2", "--model", model, "--every", "0"]) == 0
+    got = sscore.read_log(spark, f"{live}/log").drop("line_id", "batch_id").collect()
+    flows = ops.directed_flows(pio.admit(spark.createDataFrame(rows, PACKET_SCHEMA)))
+    want = scoring_jobs.score_flows(PipelineModel.load(model), flows.withColumn("line_id", F.lit(0))).collect()
+    assert len(want) == 12
+    assert sorted(map(tuple, got)) == sorted(tuple(r[c] for c in got[0].__fields__) for r in want)
