@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.shared import table
-from flowlens.llm.words import HashIndex, Words, mix, release_memory, slices, text_bytes, word_hashes
+from flowlens.llm.words import HashIndex, Words, mix, slices, text_bytes, word_hashes
 
 SAMPLES = 2
 MODEL = "piece_bpe_32k.model"
@@ -86,7 +87,7 @@ class Vocabulary:
 class Lattice:
     """Edges of the lattices of distinct words; ``first[node]:first[node + 1]`` leave a node.
 
-    ``chance`` is the probability of taking an edge, over all ways to go on behind it;
+    ``chance`` is the probability of taking an edge, over all ways to go on behind it, and ``log_chance`` its log;
     ``upto`` sums the chances of a node's edges and ``others`` those of the node's other
     edges.  The last node is the end of every word."""
 
@@ -95,6 +96,7 @@ class Lattice:
     target: np.ndarray
     piece: np.ndarray
     chance: np.ndarray
+    log_chance: np.ndarray
     upto: np.ndarray
     others: np.ndarray
 
@@ -134,14 +136,14 @@ def build_lattice(vocabulary: Vocabulary, data: np.ndarray, end: np.ndarray) ->
     first = np.append(0, np.cumsum(leaving))
     source = np.repeat(np.arange(len(data), dtype=np.int32), leaving)
     target, piece, free = np.empty(first[-1], np.int32), np.empty(first[-1], np.int32), first[:-1].copy()
-    for at, size, pieces in found:
+    for at, size, pieces in reversed(found):  # long pieces are likelier, so a walk finds its edge sooner
         edge = free[node[at]]
         free[node[at]] += 1
         target[edge] = np.where(at + size == end[at], len(data), node[at + size])
         piece[edge] = pieces
 
     behind = np.zeros(len(data) + 1)     # log of the summed likelihood behind each node
-    value = vocabulary.score[piece]
+    value, chance = vocabulary.score[piece], np.empty(len(piece))
     levels = np.searchsorted(distance[order], np.arange(1, longest + 2))
     for a, b in zip(levels, levels[1:]):
         if a == b:
@@ -149,14 +151,17 @@ def build_lattice(vocabulary: Vocabulary, data: np.ndarray, end: np.ndarray) ->
         edges, starts = slice(first[a], first[b]), first[a:b] - first[a]
         value[edges] += behind[target[edges]]
         best = np.maximum.reduceat(value[edges], starts)
-        total = np.add.reduceat(np.exp(value[edges] - np.repeat(best, np.diff(first[a:b + 1]))), starts)
+        value[edges] -= np.repeat(best, leaving[a:b])
+        likelihood = np.exp(value[edges])
+        total = np.add.reduceat(likelihood, starts)
         behind[a:b] = best + np.log(total)
-    chance = np.exp(value - behind[source])
+        value[edges] -= np.repeat(np.log(total), leaving[a:b])
+        chance[edges] = likelihood / np.repeat(total, leaving[a:b])
     upto = np.cumsum(chance)
-    upto -= np.repeat(np.append(0, upto)[first[:-1]], np.diff(first))
+    upto -= np.repeat(np.append(0, upto)[first[:-1]], leaving)
     upto[first[1:] - 1] = np.inf
-    others = np.where(np.diff(first)[source] > 1, np.maximum(1 - chance, 1e-300), 0)
-    return Lattice(first, source, target, piece, chance, upto, others), node
+    others = np.where(np.repeat(leaving > 1, leaving), np.maximum(1 - chance, 1e-300), 0)
+    return Lattice(first, source, target, piece, chance, value, upto, others), node
 
 
 def _chances(seeds: np.ndarray) -> np.ndarray:
@@ -216,7 +221,8 @@ class Search:
         return -float(np.log(np.exp(-self.value) - np.log(self.chance(0)) / mass))
 
     def add(self, path: np.ndarray, ends: np.ndarray, own: int, value: float) -> None:
-        before = np.append(0, np.cumsum(np.log(self.lattice.chance[path])))
+        before = np.zeros(len(path) + 1)
+        np.cumsum(self.lattice.log_chance[path], out=before[1:])
         self.paths.append(path)
         self.ends.append(ends)
         self.own.append(own)
@@ -300,11 +306,16 @@ def sample_segmentations(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarr
     return searches, [search.next_value() for search in searches], lattice
 
 
+@lru_cache(1)
+def _vocabulary(model: bytes) -> Vocabulary:
+    """A worker builds its index once for all its tasks."""
+    return Vocabulary(model)
+
+
 def _sampler(model, samples: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = None
         for batch in slices(batches, "text", TEXT_AT_ONCE):
-            vocabulary = vocabulary or Vocabulary(model.value)
+            vocabulary = _vocabulary(model.value)
             keys = batch.column("key").to_numpy().view(np.uint64)
             searches, following, lattice = sample_segmentations(vocabulary, batch.column("text"), keys, samples)
             row, rank, score, inclusion, paths = [], [], [], [], []
@@ -322,7 +333,6 @@ def _sampler(model, samples: int):
                  pa.array(score, pa.float64()), pa.array(inclusion, pa.float64())],
                 ["row", "sample", "pieces", "log_prob", "log_inclusion"])
             del searches, lattice, paths, pieces
-            release_memory()
 
     return sample
 
