@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.shared import table
-from flowlens.llm.words import HashIndex, Words, mix, slices, text_bytes, word_hashes
+from flowlens.llm.words import HashIndex, Words, mix, release_memory, slices, text_bytes, word_hashes
 
 SAMPLES = 2
 MODEL = "piece_bpe_32k.model"
@@ -42,6 +42,7 @@ MODEL = "piece_bpe_32k.model"
 ZIPF_SHIFT = 10.0
 SPACE = 0x20
 TEXT_AT_ONCE = 1 << 20   # bytes; a lattice takes some 200 times as much as its distinct words
+RELEASE_EVERY = 4        # slices; memory given back has to be fetched again
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -314,7 +315,7 @@ def _vocabulary(model: bytes) -> Vocabulary:
 
 def _sampler(model, samples: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", TEXT_AT_ONCE):
+        for number, batch in enumerate(slices(batches, "text", TEXT_AT_ONCE), 1):
             vocabulary = _vocabulary(model.value)
             keys = batch.column("key").to_numpy().view(np.uint64)
             searches, following, lattice = sample_segmentations(vocabulary, batch.column("text"), keys, samples)
@@ -333,6 +334,8 @@ def _sampler(model, samples: int):
                  pa.array(score, pa.float64()), pa.array(inclusion, pa.float64())],
                 ["row", "sample", "pieces", "log_prob", "log_inclusion"])
             del searches, lattice, paths, pieces
+            if number % RELEASE_EVERY == 0:
+                release_memory()
 
     return sample
 
