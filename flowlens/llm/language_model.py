@@ -8,12 +8,13 @@ some bits for each pair and level.  The probability of a word after another is
 
     (count(pair) + PRIOR * p(word)) / (count(previous) + PRIOR)
 
-with the add-one estimate p(word).  Pairs seen once are left to that estimate.
+with the add-one estimate p(word).
 
 Both parts are gathered by hash ranges, each range merged by one task, and
-broadcast.  Their sizes are bounded: the filter never exceeds ``filter_bytes`` (a
-larger corpus makes it less exact, but leaves out no pair), and word counts go out
-``words_at_once`` at a time, with one pass over the documents for each such part.
+broadcast.  Every range of the filter has the room that its pairs need, so the filter is
+as exact for a large corpus as for a small one.  Word counts go out ``words_at_once``
+at a time and the filter ``filter_bytes`` at a time, with one pass over the documents
+for each such part.
 
 A null text is empty: it consists of its end mark.
 """
@@ -25,11 +26,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.llm.shared import range_bits, table, written
+from flowlens.llm.shared import NewestTable, range_bits, table, written
 from flowlens.llm.words import HashIndex, add_counts, hash_ranges, mix, slices, split_words, word_hashes
 
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -37,7 +39,7 @@ PAIR = np.uint64(0xD1342543DE82EF95)
 TOKENS_AT_ONCE = 2_000_000       # tokens counted in memory before they are sent on
 SCORED_BYTES = 1 << 20           # text scored at once
 WORDS_AT_ONCE = 16_000_000       # 12 bytes each
-FILTER_BYTES = 256 << 20
+FILTER_BYTES = 256 << 20         # of the pair filter at once
 BITS, PROBES = 10, 4             # for each pair and level: about one false answer in 80
 PRIOR = 50.0
 
@@ -94,150 +96,165 @@ def _count(bits: int):
 
 
 def _merge(rows: pa.Table) -> pa.Table:
-    """One row for a hash range: its distinct hashes with their counts.  Pairs seen once go."""
+    """One row for a hash range: its distinct words with their counts, or the filter of its pairs."""
     kind = rows["kind"][0].as_py()
     hashes, counts = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in rows[name]])
                       for name, t in (("hashes", np.uint64), ("counts", np.int64)))
     hashes, counts = add_counts(hashes, counts)
-    total = int(counts.sum())
-    if kind == "pair":
-        hashes, counts = hashes[counts > 1], counts[counts > 1]
-    levels = int((np.frexp(counts.astype(float))[1]).sum())
-    return pa.table({"part": rows["part"][:1], "kind": [kind], "distinct": [len(hashes)], "total": [total],
-                     "levels": [levels], "hashes": [hashes.tobytes()], "counts": [counts.tobytes()]})
-
-
-def _enter_pairs(bits: int, size: int):
-    """Each hash range of pairs as the bits of its own part of the filter."""
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filters = []
-            for hashes, counts in zip(batch.column("hashes"), batch.column("counts")):
-                hashes, counts = np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.int64)
-                held, level = np.zeros(size * 8, bool), 0
-                while len(hashes):
-                    for place in _places(hashes, level, size * 8):
-                        held[place] = True
-                    level += 1
-                    hashes, counts = hashes[counts >> level > 0], counts[counts >> level > 0]
-                filters.append(np.packbits(held, bitorder="little").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(filters, pa.binary())], ["part", "filter"])
-
-    return enter
-
-
-def _places(hashes: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    """Where a filter part of ``size`` bits holds the hashes at a level."""
+    held = [hashes.tobytes(), counts.tobytes(), None] if kind == "word" else [None, None, _pair_filter(hashes, counts)]
+    size = len(hashes) if kind == "word" else len(held[2])
+    return pa.table({"part": rows["part"][:1], "kind": [kind], "size": [size], "total": [int(counts.sum())]}
+                    | {name: pa.array([x], pa.binary()) for name, x in zip(("hashes", "counts", "filter"), held)})
+
+
+def _pair_filter(hashes: np.ndarray, counts: np.ndarray) -> bytes:
+    """The bits of distinct pairs at all their levels."""
+    levels = int(np.frexp(counts.astype(float))[1].sum())
+    size = levels * BITS // 8 + 1
+    held, level = np.zeros(size * 8, bool), 0
+    while len(hashes):
+        for place in _places(hashes, level, size * 8):
+            held[place] = True
+        level += 1
+        more = counts >> level > 0
+        hashes, counts = hashes[more], counts[more]
+    return np.packbits(held, bitorder="little").tobytes()
+
+
+def _places(hashes: np.ndarray, level: int, size: int | np.ndarray) -> Iterator[np.ndarray]:
+    """Where filter parts of ``size`` bits hold the hashes at a level."""
     value = mix(hashes + np.uint64(level + 1) * PAIR)
     step = mix(value) | np.uint64(1)
+    size = np.asarray(size).astype(np.uint64)
     for _ in range(PROBES):
         # The upper half of the product of a 32-bit number and the size: even over the whole part.
-        yield ((value >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+        yield ((value >> np.uint64(32)) * size >> np.uint64(32)).astype(np.int64)
         value = value + step
 
 
 @dataclass
-class Model:
-    """Word counts of some hash ranges, the pair filter and the corpus totals."""
+class WordCounts:
+    """Word counts of some hash ranges, and the corpus totals."""
 
     words: HashIndex
     counts: np.ndarray
-    filter: np.ndarray       # one row of bytes for each hash range
-    bits: int
     total: int               # tokens
     distinct: int
 
-    def word_counts(self, found: np.ndarray) -> np.ndarray:
+    def of(self, found: np.ndarray) -> np.ndarray:
         """Count of every word; 0 for unknown ones."""
         if not len(self.counts):
             return np.zeros(len(found), np.int64)
         at = self.words.find(found)
         return np.where(at >= 0, self.counts[at], 0)
 
-    def pair_counts(self, hashes: np.ndarray) -> np.ndarray:
-        """About the count of every pair, by asking for one level after the other."""
-        size, level = self.filter.shape[1], 0
-        counts, rows = np.zeros(len(hashes)), np.arange(len(hashes))
-        flat = self.filter.reshape(-1)
-        while len(rows) and size:
-            part = (hashes[rows] >> np.uint64(64 - self.bits)).astype(np.int64) * size
-            yes = np.ones(len(rows), bool)
-            for place in _places(hashes[rows], level, size * 8):
+
+@dataclass
+class PairFilter:
+    """The filter of consecutive hash ranges: ``first[i]:first[i + 1]`` are the bytes of range ``start + i``."""
+
+    start: int
+    first: np.ndarray
+    held: np.ndarray
+    bits: int
+
+    def covered(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the pairs that belong to these ranges."""
+        part = (hashes >> np.uint64(64 - self.bits)).astype(np.int64) - self.start
+        return np.flatnonzero((part >= 0) & (part < len(self.first) - 1))
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        """About the count of every pair of these ranges, by asking for one level after the other."""
+        part = (hashes >> np.uint64(64 - self.bits)).astype(np.int64) - self.start
+        size = np.diff(self.first)[part]
+        counts, rows, level = np.zeros(len(hashes)), np.flatnonzero(size), 0
+        while len(rows):
+            begin, yes = self.first[part[rows]], np.ones(len(rows), bool)
+            for place in _places(hashes[rows], level, size[rows] * 8):
                 left = np.flatnonzero(yes)
                 place = place[left]
-                yes[left] = flat[part[left] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1 > 0
+                yes[left] = self.held[begin[left] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1 > 0
             rows = rows[yes]
-            counts[rows] = 1.5 * 2.0 ** level  # the middle of the level
+            counts[rows] = 1.5 * 2.0 ** level - 0.5  # the middle of the level
             level += 1
-        return np.where(counts > 0, np.maximum(counts, 2), 0)
+        return counts
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Word and pair counts of a ``text`` column, one row for each kind and hash range, as a written table."""
+    """Word counts and pair filters of a ``text`` column, one row for each kind and hash range, as a written table."""
     bits = range_bits(texts.sparkSession)
     counted = texts.select("text").mapInArrow(_count(bits), COUNTS)
     merged = counted.groupBy("part", "kind").applyInArrow(
-        _merge, "part int, kind string, distinct long, total long, levels long, hashes binary, counts binary")
+        _merge, "part int, kind string, size long, total long, hashes binary, counts binary, filter binary")
     return written(merged, "ngram-counts")
 
 
-def _pair_filter(ngrams: DataFrame, bits: int, filter_bytes: int) -> np.ndarray:
-    """The bits of all hash ranges; every range gets the room that the fullest needs."""
-    levels = ngrams.where("kind = 'pair'").agg(F.max("levels")).first()[0] or 0
-    size = min(levels * BITS // 8 + 1, filter_bytes >> bits) if levels else 0
-    held = np.zeros((1 << bits, size), np.uint8)
-    if size:
-        parts = ngrams.where("kind = 'pair'").select("part", "hashes", "counts").mapInArrow(
-            _enter_pairs(bits, size), "part int, filter binary")
-        for row in parts.toLocalIterator():
-            held[row.part] = np.frombuffer(row["filter"], np.uint8)
-    return held
+def _groups(sizes: list[int], limit: int) -> list[range]:
+    """Consecutive parts that have at most ``limit`` together; a larger part stands alone."""
+    starts, held = [0], 0
+    for part, size in enumerate(sizes):
+        if part > starts[-1] and held + size > limit:
+            starts.append(part)
+            held = 0
+        held += size
+    return [range(a, b) for a, b in zip(starts, starts[1:] + [len(sizes)])]
 
 
-def models(ngrams: DataFrame, words_at_once: int = WORDS_AT_ONCE,
-           filter_bytes: int = FILTER_BYTES) -> Iterator[Model]:
-    """The model in parts of at most about ``words_at_once`` words; usually one."""
-    bits = range_bits(ngrams.sparkSession)
+def _sizes(ngrams: DataFrame, bits: int) -> list[int]:
+    found = {r.part: r["size"] for r in ngrams.select("part", "size").collect()}
+    return [found.get(part, 0) for part in range(1 << bits)]
+
+
+def word_counts(ngrams: DataFrame, words_at_once: int = WORDS_AT_ONCE) -> Iterator[WordCounts]:
+    """Word counts in parts of at most about ``words_at_once`` words; usually one."""
     words = ngrams.where("kind = 'word'")
-    sizes = words.select("part", "distinct", "total").orderBy("part").collect()
-    total, distinct = sum(r.total for r in sizes), sum(r.distinct for r in sizes)
-    pair_filter = _pair_filter(ngrams, bits, filter_bytes)
-    group: list[int] = []
-    groups, size = [group], 0
-    for row in sizes:
-        if group and size + row.distinct > words_at_once:
-            groups.append(group := [])
-            size = 0
-        group.append(row.part)
-        size += row.distinct
-    for group in groups:
-        rows = sorted(words.where(F.col("part").isin(group)).select("part", "hashes", "counts").toLocalIterator())
+    sizes = _sizes(words, range_bits(ngrams.sparkSession))
+    total, distinct = words.agg(F.sum("total")).first()[0] or 0, sum(sizes)
+    for group in _groups(sizes, words_at_once):
+        rows = sorted(words.where(F.col("part").between(group[0], group[-1])).select("part", "hashes", "counts")
+                      .toLocalIterator())
         hashes = np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(r.hashes, np.uint64) for r in rows])
         counts = np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(r.counts, np.int64) for r in rows])
         counts = counts.astype(np.uint32 if total < 2**32 else np.int64)
-        yield Model(HashIndex(hashes), counts, pair_filter, bits, total, distinct)
+        yield WordCounts(HashIndex(hashes), counts, total, distinct)
 
 
-def score_texts(model: Model, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-    """struct of the token numbers and log10 probabilities of every text."""
+def pair_filters(ngrams: DataFrame, filter_bytes: int = FILTER_BYTES) -> Iterator[PairFilter]:
+    """The pair filter in parts of at most about ``filter_bytes``, which cover all hash ranges."""
+    bits = range_bits(ngrams.sparkSession)
+    pairs = ngrams.where("kind = 'pair'")
+    sizes = _sizes(pairs, bits)
+    for group in _groups(sizes, filter_bytes):
+        first = np.append(0, np.cumsum(sizes[group[0]:group[-1] + 1]))
+        held = np.zeros(first[-1], np.uint8)
+        for row in pairs.where(F.col("part").between(group[0], group[-1])).select("part", "filter").toLocalIterator():
+            at = row.part - group[0]
+            held[first[at]:first[at + 1]] = np.frombuffer(row["filter"], np.uint8)
+        yield PairFilter(group[0], first, held, bits)
+
+
+def score_texts(words: WordCounts, pair_filter: PairFilter, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    """struct of the token numbers and log10 probabilities of every text; ``score`` adds up only the
+    pairs that the filter part covers."""
     found, first = tokens(texts)
-    known = _known_counts(model, found, earlier)
-    base = np.log10((known + 1) / (model.total + model.distinct + 1))
+    known = _known_counts(words, found, earlier)
+    own = (known + 1) / (words.total + words.distinct + 1)
     before, both = pairs(found, first)
     previous = np.roll(known, 1)
     previous[first[:-1]] = known[first[1:] - 1]  # a text begins as often as it ends
-    together = np.minimum(model.pair_counts(both), np.minimum(known, previous))
-    own = (known + 1) / (model.total + model.distinct + 1)
-    score = np.log10((together + PRIOR * own) / (previous + PRIOR))
+    here = pair_filter.covered(both)
+    together = np.minimum(pair_filter.counts(both[here]), np.minimum(known, previous)[here])
+    score = np.zeros(len(found))
+    score[here] = np.log10((together + PRIOR * own[here]) / (previous[here] + PRIOR))
     over = lambda values: np.add.reduceat(values, first[:-1]) if len(first) > 1 else values[:0]
     return pa.StructArray.from_arrays(
-        [pa.array(np.diff(first)), pa.array(over((known > 0).astype(np.int64))), pa.array(over(base)),
+        [pa.array(np.diff(first)), pa.array(over((known > 0).astype(np.int64))), pa.array(over(np.log10(own))),
          pa.array(over(score))], ["n_tokens", "n_known", "base_score", "score"])
 
 
-def _known_counts(model: Model, found: np.ndarray, earlier: pa.Array) -> np.ndarray:
-    """Counts of tokens, with those that earlier parts of the model have found."""
-    counts = model.word_counts(found).astype(np.int64)
+def _known_counts(words: WordCounts, found: np.ndarray, earlier: pa.Array) -> np.ndarray:
+    """Counts of tokens, with those that earlier parts of the word counts have found."""
+    counts = words.of(found).astype(np.int64)
     if earlier.null_count < len(earlier):
         counts += np.frombuffer(b"".join(x.as_py() for x in earlier), np.int64)
     return counts
@@ -248,24 +265,28 @@ def _pieces(texts: pa.Array, earlier: pa.Array) -> Iterator[tuple[pa.Array, pa.A
         yield part.column("text"), part.column("earlier")
 
 
-def _scorer(spark: SparkSession, model: Model, last: bool):
-    shared = spark.sparkContext.broadcast(model)
-    kind = (T.StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double")
-            .add("score", "double")) if last else T.BinaryType()
+def _finder(words: Broadcast):
+    """A column function: the known counts of a text's tokens after one more part of the word counts."""
+    @F.arrow_udf(T.BinaryType())
+    def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, earlier in batches:
+            done = []
+            for part, before in _pieces(texts, earlier):
+                found, first = tokens(part)
+                counts = _known_counts(words.value, found, before)
+                done.append(pa.array([counts[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary()))
+            yield pa.concat_arrays(done)
+
+    return find
+
 
-    @F.arrow_udf(kind)
+def _scorer(words: Broadcast, pair_filter: Broadcast):
+    @F.arrow_udf(T.StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double")
+                 .add("score", "double"))
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        model = shared.value
         for texts, earlier in batches:
-            if last:
-                done = [score_texts(model, *part) for part in _pieces(texts, earlier)]
-            else:
-                done = []
-                for part, before in _pieces(texts, earlier):
-                    found, first = tokens(part)
-                    counts = _known_counts(model, found, before)
-                    done.append(pa.array([counts[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary()))
-            yield pa.concat_arrays(done)
+            yield pa.concat_arrays([score_texts(words.value, pair_filter.value, *part)
+                                    for part in _pieces(texts, earlier)])
 
     return score
 
@@ -273,16 +294,36 @@ def _scorer(spark: SparkSession, model: Model, last: bool):
 def add_scores(docs: DataFrame, ngrams: DataFrame, text: str = "text", column: str = "lm",
                words_at_once: int = WORDS_AT_ONCE, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """``docs`` with a struct: n_tokens, n_known, base_score, score, and train_tokens."""
-    parts = models(ngrams, words_at_once, filter_bytes)
-    docs = docs.withColumn(column, F.lit(None).cast("binary"))
+    share = docs.sparkSession.sparkContext.broadcast
+    passes = NewestTable("scored-texts")
+    # Until the last pass, the column holds what the passes so far have found.
+    docs = docs.withColumn(column, F.lit(None).cast("struct<known: binary, score: double>"))
+    known, so_far = F.col(column)["known"], F.coalesce(F.col(column)["score"], F.lit(0.0))
+
+    parts = word_counts(ngrams, words_at_once)
     model, following = next(parts), next(parts, None)
     while following is not None:
-        score = _scorer(docs.sparkSession, model, last=False)
-        docs = written(docs.withColumn(column, score(text, column)), "known-words")
+        words = share(model)
+        found = F.struct(_finder(words)(text, known).alias("known"), so_far.alias("score"))
+        docs = passes.written(docs.withColumn(column, found))
+        words.destroy()
         model, following = following, next(parts, None)
-    score = _scorer(docs.sparkSession, model, last=True)
-    return docs.withColumn(column, score(text, column)).withColumn(
-        column, F.col(column).withField("train_tokens", F.lit(model.total).cast("long")))
+    words, total = share(model), model.total
+    del model
+
+    filters = pair_filters(ngrams, filter_bytes)
+    pair_filter, following = share(next(filters)), next(filters, None)
+    while following is not None:
+        found = _scorer(words, pair_filter)(text, known)
+        docs = passes.written(docs.withColumn(
+            column, F.struct(known.alias("known"), (so_far + found["score"]).alias("score"))))
+        pair_filter.destroy()
+        pair_filter, following = share(following), next(filters, None)
+    found = _scorer(words, pair_filter)(text, known)
+    return docs.withColumn(column, F.struct(
+        found["n_tokens"].alias("n_tokens"), found["n_known"].alias("n_known"),
+        found["base_score"].alias("base_score"), (so_far + found["score"]).alias("score"),
+        F.lit(total).cast("long").alias("train_tokens")))
 
 
 def held_out(key: str = "doc_id") -> Column:

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.session import run_folder, table_path
+from flowlens.session import remove_run_folder, run_folder, table_path
 
 _KEPT: dict[str, Any] = {}
 
@@ -24,6 +24,23 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class NewestTable:
+    """Written steps of one job that reads each step once; only the newest takes up room."""
+
+    def __init__(self, job: str):
+        self.job = job
+        self.path: str | None = None
+
+    def written(self, df: DataFrame) -> DataFrame:
+        """``df`` as a table; the step before, which ``df`` was made from, is removed."""
+        path = run_folder(df.sparkSession, self.job)
+        df.write.parquet(path)
+        if self.path:
+            remove_run_folder(df.sparkSession, self.path)
+        self.path = path
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def kept(kind: str, key: str, build: Callable[[], Any]) -> Any:
     """What ``build`` returns, made once per worker process and ``key``.
 

@@ -83,6 +83,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``run_folder`` has named and the same run has written."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def path_signature(spark: SparkSession, path: str) -> str:
     """Size and modification time of a file or folder, to detect changed inputs."""
     fs, jpath = _hadoop_fs(spark, path)

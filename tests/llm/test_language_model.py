@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.llm.language_model import add_scores, count_ngrams
+from flowlens.llm.language_model import add_scores, count_ngrams, pair_filters
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -45,6 +45,28 @@ def test_scores(spark, words_at_once):
     assert sum(m.score for m in like) > 0.8 * sum(m.base_score for m in like)
 
 
+def test_pairs_of_every_count_are_known(spark):
+    words = [f"w{i}" for i in range(400)]
+    random.Random(3).shuffle(words)
+    train = spark.createDataFrame([(" ".join(words),)], "text string")
+    row = add_scores(train, count_ngrams(train)).first().lm
+    p = 2 / (401 + 401 + 1)  # every word, pair and the end mark stand once
+    assert math.isclose(row.score, 401 * math.log10((1 + 50 * p) / (1 + 50)), rel_tol=1e-6)
+
+
+def test_filter_in_parts_gives_the_same_scores(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(200))
+    train = spark.createDataFrame([(text(),) for _ in range(50)], "text string")
+    new = spark.createDataFrame([(i, text()) for i in range(20)] + [(20, None)], "id int, text string")
+    ngrams = count_ngrams(train)
+    scores = lambda **limits: [r.lm for r in add_scores(new, ngrams, **limits).orderBy("id").collect()]
+    whole, parts = scores(), scores(filter_bytes=4000, words_at_once=100)
+    assert len(list(pair_filters(ngrams, 4000))) > 2
+    for a, b in zip(whole, parts, strict=True):
+        assert a[:3] == b[:3] and math.isclose(a.score, b.score, rel_tol=1e-9)
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([("a b",), (None,)], "text string")
     rows = add_scores(df, count_ngrams(df.where(F.lit(False)))).collect()
