@@ -13,8 +13,11 @@ from flowlens.llm.shared import table, written
 
 
 def keep_recognised_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without text in any language go."""
-    predict = language.predictor(spark, language.learn_from_documents(docs))
+    """Documents without text in any language go; without labels to learn languages from, those without a letter."""
+    network = language.learn_from_documents(docs)
+    if not network.languages:
+        return docs.where(language.has_letter("text"))
+    predict = language.predictor(spark, network)
     return docs.where(predict("text")["lang"] != language.UNDETERMINED)
 
 

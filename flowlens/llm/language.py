@@ -193,6 +193,13 @@ def predictor(spark: SparkSession, network: ByteNetwork):
     return predict
 
 
+@F.arrow_udf(T.BooleanType())
+def has_letter(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether a text has a letter, so that it can be in some language; a null text has none."""
+    for texts in batches:
+        yield pa.array([t.is_valid and LETTER.search(t.as_py()) is not None for t in texts], pa.bool_())
+
+
 def held_out(key: str = "doc_id") -> Column:
     """A quarter of the documents, never learned from."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))

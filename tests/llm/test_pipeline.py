@@ -25,5 +25,15 @@ def test_stages(spark, data_root):
     assert pieces.where("sample = 1").count() == counts[-1]
 
 
+def test_documents_without_labels_stay(spark):
+    texts = ["Plain words", "слова", None, "", "12 -- 34"]
+    schema = "doc_id long, text string, lang string"
+    unlabelled = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], schema)
+    without_ids = spark.createDataFrame([(None, t, "en") for t in texts], schema)
+    for docs in (unlabelled, without_ids):
+        kept = corpus_pipeline.keep_recognised_language(spark, docs, "")
+        assert sorted(r.text for r in kept.collect()) == texts[:2]
+
+
 def test_run_writes_every_stage(spark, data_root):
     assert corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001")).where("sample = 1").count() > 100
