@@ -9,7 +9,8 @@ gives equal values equal pseudonyms and different values different ones, so
 records stay linked across documents; whoever holds the key can undo it.
 
 A card number that passes the Luhn check gets a pseudonym that passes it, and
-one that fails gets one that fails.  Null text stays null; text without personal
+one that fails gets one that fails.  Digits of any script are read by their value and
+written back in their script.  Null text stays null; text without personal
 data is returned unchanged.
 """
 
@@ -174,16 +175,34 @@ _SECRETS = re.compile(f"(?P<secret>{PATTERNS['secret']})")
 _MAY_HOLD_NUMBER = re.compile(r"\d[\d./ ()-]{6}")
 
 
+def _plain_digits(text: str) -> str:
+    return text if text.isascii() else re.sub(r"\d", lambda digit: str(int(digit[0])), text)
+
+
+def _in_script(new: str, old: str) -> str:
+    """``new`` with every run of digits in the script of the same run of ``old``."""
+    if old.isascii():
+        return new
+    runs = iter(re.findall(r"\d+", old))
+
+    def write(match: re.Match) -> str:
+        run = next(runs)
+        like = run + run[-1] * len(match[0])  # a number of an address may get longer
+        return "".join(chr(ord(c) - int(c) + int(digit)) for digit, c in zip(match[0], like))
+
+    return re.sub(r"\d+", write, new)
+
+
 def pseudonymise(text: str, key: str = DEMO_KEY, forward: bool = True) -> tuple[str, dict[str, int]]:
     """``text`` with pseudonyms, and the number of values replaced by kind."""
     permutation, counts = _permutation(key), {}
 
     def replace(match: re.Match) -> str:
-        new = MAPPINGS[match.lastgroup](permutation, match[0], forward)
+        new = MAPPINGS[match.lastgroup](permutation, _plain_digits(match[0]), forward)
         if new is None:
             return match[0]
         counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
-        return new
+        return _in_script(new, match[0])
 
     if _MAY_HOLD_NUMBER.search(text):
         text = _NUMBERS.sub(replace, text)
