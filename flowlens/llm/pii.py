@@ -8,8 +8,9 @@ one number below ``size``; a keyed Feistel network permutes the numbers below
 gives equal values equal pseudonyms and different values different ones, so
 records stay linked across documents; whoever holds the key can undo it.
 
-A card number that passes the Luhn check gets a pseudonym that passes it, and
-one that fails gets one that fails.  Digits of any script are read by their value and
+An unbroken card or account number that passes the Luhn check gets a pseudonym that
+passes it, and one that fails gets one that fails.  Digits in groups are a card number
+only if they are grouped like one and pass the check.  Digits of any script are read by their value and
 written back in their script.  Null text stays null; text without personal
 data is returned unchanged.
 """
@@ -46,8 +47,11 @@ PATTERNS = {
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)",
     "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])",
     "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w@])|(?<!\w)\+\d{9,14}(?![\w@])",
-    "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w@])",
+    "card": r"(?<![\w.])(?:\d{13,19}(?![\w@])|\d{4}[ -]\d{4,6}[ -]\d{4}|\d{6}[ -]\d{13}(?![\w@]))",
 }
+# How card numbers are printed; the first that passes the Luhn check counts.
+CARD_GROUPS = [re.compile("[ -]".join(rf"\d{{{n}}}" for n in sizes) + r"(?![\w@])") for sizes in (
+    (4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (6, 13))]
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
@@ -108,7 +112,26 @@ def _alphabets(text: str) -> list[str]:
     return [next((a for a in (DIGITS, LOWER, UPPER) if c in a), "") for c in text]
 
 
-def _card(p: Permutation, text: str, forward: bool) -> str:
+def _is_grouped_card(text: str) -> bool:
+    groups = re.split("[ -]", text)
+    digits = "".join(groups)
+    return (int(digits[-1]) == luhn_digit(digits[:-1])
+            and not all(1900 <= int(group) < 2100 for group in groups)  # a list of years
+            and not (len(groups) == 5 and _is_grouped_card(text[:19])))  # a shorter card and its security code
+
+
+def _card(p: Permutation, text: str, forward: bool) -> str | None:
+    if text.isdecimal():
+        return _card_digits(p, text, forward)
+    if not _is_grouped_card(text):
+        return None
+    text = _card_digits(p, text, forward)
+    while not _is_grouped_card(text):  # else the pseudonym would not read as the card that it stands for
+        text = _card_digits(p, text, forward)
+    return text
+
+
+def _card_digits(p: Permutation, text: str, forward: bool) -> str:
     digits = re.sub(r"\D", "", text)
     body, offset = digits[:-1], (int(digits[-1]) - luhn_digit(digits[:-1])) % 10
     body = _permute_characters(p, "card", body, [DIGITS] * len(body), forward)
@@ -197,18 +220,31 @@ def pseudonymise(text: str, key: str = DEMO_KEY, forward: bool = True) -> tuple[
     """``text`` with pseudonyms, and the number of values replaced by kind."""
     permutation, counts = _permutation(key), {}
 
-    def replace(match: re.Match) -> str:
-        new = MAPPINGS[match.lastgroup](permutation, _plain_digits(match[0]), forward)
-        if new is None:
-            return match[0]
-        counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
-        return _in_script(new, match[0])
+    def replace(pattern: re.Pattern, text: str) -> str:
+        out, done, at = [], 0, 0
+        while match := pattern.search(text, at):
+            at = match.start() + 1  # another value may begin inside one that is none
+            for value in _readings(match):
+                new = MAPPINGS[match.lastgroup](permutation, _plain_digits(value), forward)
+                if new is not None:
+                    counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
+                    out += [text[done:match.start()], _in_script(new, value)]
+                    done = at = match.start() + len(value)
+                    break
+        return "".join(out) + text[done:]
 
     if _MAY_HOLD_NUMBER.search(text):
-        text = _NUMBERS.sub(replace, text)
+        text = replace(_NUMBERS, text)
     if "@" in text:
-        text = _EMAILS.sub(replace, text)
-    return _SECRETS.sub(replace, text), counts
+        text = replace(_EMAILS, text)
+    return replace(_SECRETS, text), counts
+
+
+def _readings(match: re.Match) -> list[str]:
+    """What the value found may be: digits in groups may go on with another number."""
+    if match.lastgroup != "card" or match[0].isdecimal():
+        return [match[0]]
+    return [found[0] for groups in CARD_GROUPS if (found := groups.match(match.string, match.start()))]
 
 
 @lru_cache(maxsize=4)
