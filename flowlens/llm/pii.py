@@ -10,7 +10,10 @@ records stay linked across documents; whoever holds the key can undo it.
 
 An unbroken card or account number that passes the Luhn check gets a pseudonym that
 passes it, and one that fails gets one that fails.  Digits in groups are a card number
-only if they are grouped like one and pass the check.  Digits of any script are read by their value and
+only if they are grouped like one and pass the check.  International account numbers
+(IBAN) keep their country and get new check digits.  Telephone numbers are found in North
+American, international, French, German, British and Spanish grouping; nine digits in
+threes without a country read as a number with thousands, and stay.  Digits of any script are read by their value and
 written back in their script.  Null text stays null; text without personal
 data is returned unchanged.
 """
@@ -40,18 +43,38 @@ LOWER = "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
 HEX = DIGITS + "abcdef"
 
+# Telephone numbers without a country code, or with groups of other sizes than 3-3-4.
+OTHER_PHONES = "|".join([
+    r"(?<!\w)\+3[34](?:[ .-]?\(0\))?(?:[ .-]?\d){9}(?![\w@])",  # France and Spain: nine digits
+    # Not a decimal fraction and not a number with thousands.
+    r"(?<!\w)\+(?!\d+\.\d+(?![\d.])|\d{1,3}(?:[ .]\d{3}){1,2}(?![ .-]?\d))(?=\d+[ ./(-])"
+    r"[1-9]\d{0,2}(?:[ .-]?\(0\))?(?:[ ./-]?\(?\d\)?){7,11}(?![\w@]|/\d)",
+    # 06 12 34 56 78, but no list of numbers
+    r"(?<![\w.])(?<!\b0\d[ .-])0[1-9](?:[ .-]\d\d){4}(?![\w@])(?!(?:[ .-]\d\d){2}(?!\d))",
+    r"(?<![\w(.])\(?0[1-9]\d{1,3}\)?[ /-](?:\d{6,8}|\d{2,3}(?:[ -]\d\d){2,3})(?![\w@])",
+    r"(?<![\w(.])(?<!\d{4}[ -])\(?0[1-9]\d{1,3}\)?[ /-]\d{3,4}[ -]\d{3,4}(?![\w@])",
+    r"(?<![\w.])(?<!\d[ .-])[6-9]\d\d(?:[ .-]\d\d){3}(?![\w@])",  # 612 34 56 78
+])
 # What may be personal data, by kind.  Numbers stand alone: no digit or letter touches them.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[A-Za-z0-9_.+%-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)",
-    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])",
-    "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w@])|(?<!\w)\+\d{9,14}(?![\w@])",
+    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d(?=[Tt]\d\d:?\d\d)|(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-]))",
+    "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w@])|(?<!\w)\+\d{9,14}(?![\w@])|" + OTHER_PHONES,
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}",
     "card": r"(?<![\w.])(?:\d{13,19}(?![\w@])|\d{4}[ -]\d{4,6}[ -]\d{4}|\d{6}[ -]\d{13}(?![\w@]))",
 }
 # How card numbers are printed; the first that passes the Luhn check counts.
 CARD_GROUPS = [re.compile("[ -]".join(rf"\d{{{n}}}" for n in sizes) + r"(?![\w@])") for sizes in (
     (4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (6, 13))]
+FREE_PHONE = re.compile(r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\+\d{9,14}")
+# Characters of an international account number by country.
+ACCOUNT_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 "
+    "FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 "
+    "LU20 LV21 LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 "
+    "SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20").split()}
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
@@ -115,7 +138,8 @@ def _alphabets(text: str) -> list[str]:
 def _is_grouped_card(text: str) -> bool:
     groups = re.split("[ -]", text)
     digits = "".join(groups)
-    return (int(digits[-1]) == luhn_digit(digits[:-1])
+    return (digits[0] != "0"  # no issuer has it, but telephone numbers do
+            and int(digits[-1]) == luhn_digit(digits[:-1])
             and not all(1900 <= int(group) < 2100 for group in groups)  # a list of years
             and not (len(groups) == 5 and _is_grouped_card(text[:19])))  # a shorter card and its security code
 
@@ -184,18 +208,43 @@ def _secret(p: Permutation, text: str, forward: bool) -> str:
 
 
 def _phone(p: Permutation, text: str, forward: bool) -> str:
-    plus = re.match(r"\+\d{1,3}(?=[ .(-])", text)
+    plus = re.match(r"\+\d{1,3}(?=[ .(/-])", text)
     kept = plus.end() if plus else 0  # the country stays
-    return text[:kept] + _permute_characters(p, "phone", text[kept:], _alphabets(text[kept:]), forward)
+    alphabets = [""] * kept + _alphabets(text[kept:])
+    if not FREE_PHONE.fullmatch(text):
+        # The pseudonym has to read as a number of the same form, so its first digits are less free.
+        trunk = text.find("(0)", kept)
+        if trunk >= 0:
+            alphabets[trunk + 1] = ""
+        spanish = text[:kept] == "+34" or text[0] in "6789"
+        for i, alphabet in enumerate(alphabets):
+            if alphabet and text[i] != "0":
+                groups = ("6789", "12345") if spanish else ("123456789",)
+                alphabets[i] = next(group for group in groups if text[i] in group)
+                break
+            alphabets[i] = ""
+    return _permute_characters(p, "phone", text, alphabets, forward)
+
+
+def _account(p: Permutation, text: str, forward: bool) -> str | None:
+    def check_digits(text: str) -> str:
+        moved = text[4:].replace(" ", "") + text[:2] + "00"
+        return f"{98 - int(''.join(str(int(c, 36)) for c in moved)) % 97:02}"
+
+    if text[2:4] != check_digits(text):
+        return None
+    body = _permute_characters(p, "account", text[4:], _alphabets(text[4:]), forward)
+    return text[:2] + check_digits(text[:4] + body) + body
 
 
 MAPPINGS: dict[str, Callable[[Permutation, str, bool], str | None]] = {
-    "email": _email, "secret": _secret, "address": _address, "date": _date, "phone": _phone, "card": _card}
-# One pattern finds numbers of every kind; it starts at a digit, "+" or "(", so most text is skipped quickly.
-_NUMBERS = re.compile("|".join(f"(?P<{k}>{PATTERNS[k]})" for k in ("address", "date", "phone", "card")))
+    "email": _email, "secret": _secret, "address": _address, "date": _date, "phone": _phone,
+    "account": _account, "card": _card}
+# One pattern finds numbers of every kind; text without a longer run of digits is skipped.
+_NUMBERS = re.compile("|".join(f"(?P<{k}>{PATTERNS[k]})" for k in ("address", "date", "phone", "account", "card")))
 _EMAILS = re.compile(f"(?P<email>{PATTERNS['email']})")
 _SECRETS = re.compile(f"(?P<secret>{PATTERNS['secret']})")
-_MAY_HOLD_NUMBER = re.compile(r"\d[\d./ ()-]{6}")
+_MAY_HOLD_NUMBER = re.compile(r"\d[\d./ ()-]{6}|[A-Z]{2}\d\d ?[A-Z0-9]{4}")
 
 
 def _plain_digits(text: str) -> str:
@@ -241,7 +290,12 @@ def pseudonymise(text: str, key: str = DEMO_KEY, forward: bool = True) -> tuple[
 
 
 def _readings(match: re.Match) -> list[str]:
-    """What the value found may be: digits in groups may go on with another number."""
+    """What the value found may be: characters in groups may go on with another number or word."""
+    if match.lastgroup == "account":
+        size = ACCOUNT_LENGTHS.get(match[0][:2], 0)
+        found = re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{size - 1}}}(?![A-Za-z0-9])").match(
+            match.string, match.start()) if size else None
+        return [found[0]] if found else []
     if match.lastgroup != "card" or match[0].isdecimal():
         return [match[0]]
     return [found[0] for groups in CARD_GROUPS if (found := groups.match(match.string, match.start()))]
