@@ -183,7 +183,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     first = docs.where(has_words).groupBy(F.col("_text_id").alias("id")).agg(F.min(key).alias("key"))
     chosen = _comparisons(groups).join(first, "id")
     bodies = docs.where(has_words).select(F.col("_text_id").alias("id"), F.col(key).alias("key"), F.col(text).alias("text"))
-    units = (chosen.join(bodies, ["id", "key"]).select("id", "unit", "side", "text")
+    # Rows without a key are not told apart by it, so one of each text is taken before the join.
+    unnamed = bodies.where("key is null").groupBy("id").agg(F.first("key").alias("key"), F.first("text").alias("text"))
+    bodies = bodies.where("key is not null").unionByName(unnamed).withColumnsRenamed({"id": "body_id", "key": "body_key"})
+    same = (F.col("id") == F.col("body_id")) & F.col("key").eqNullSafe(F.col("body_key"))
+    units = (chosen.join(bodies, same).select("id", "unit", "side", "text")
              .withColumn("part", F.pmod(F.xxhash64("unit"), F.lit(4 << range_bits(spark)))))
     compared = written(units.groupBy("part").applyInArrow(_compare(similarity), "id long, links long, joined long"),
                        "text-links")

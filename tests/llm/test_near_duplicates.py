@@ -58,6 +58,16 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for c, _ in expected.values()})
 
 
+def test_near_copies_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    rows = [(None, text), (None, text), (None, text + " end"), (None, other), (7, other + " end")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.n_links for r in nd.near_duplicates(df).collect()] == [1] * 5
+    kept = nd.drop_near_duplicates(df).collect()
+    assert len(kept) == 2 and (7, other + " end") in [tuple(r) for r in kept]
+
+
 def test_empty(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (None, None)], "doc_id long, text string")
     assert nd.drop_near_duplicates(df).count() == 2
