@@ -241,7 +241,9 @@ MAPPINGS: dict[str, Callable[[Permutation, str, bool], str | None]] = {
     "email": _email, "secret": _secret, "address": _address, "date": _date, "phone": _phone,
     "account": _account, "card": _card}
 # One pattern finds numbers of every kind; text without a longer run of digits is skipped.
-_NUMBERS = re.compile("|".join(f"(?P<{k}>{PATTERNS[k]})" for k in ("address", "date", "phone", "account", "card")))
+# The look ahead rules out most places before any pattern is tried.
+_NUMBERS = re.compile(r"(?=[\d+(]|[A-Z]{2}[0-9])(?:" + "|".join(
+    f"(?P<{k}>{PATTERNS[k]})" for k in ("address", "date", "phone", "account", "card")) + ")")
 _EMAILS = re.compile(f"(?P<email>{PATTERNS['email']})")
 _SECRETS = re.compile(f"(?P<secret>{PATTERNS['secret']})")
 _MAY_HOLD_NUMBER = re.compile(r"\d[\d./ ()-]{6}|[A-Z]{2}\d\d ?[A-Z0-9]{4}")
