@@ -92,6 +92,22 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool =
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
+def byte_strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.LargeBinaryArray:
+    """``data[start[i]:end[i]]`` as an Arrow column; the stretches are in order and do not overlap."""
+    marks = np.zeros(len(data) + 1, np.int8)
+    marks[start] += 1
+    marks[end] -= 1
+    offsets = np.append(0, np.cumsum(end - start)).astype(np.int64)
+    inside = data[np.cumsum(marks[:-1], dtype=np.int8) > 0]
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(start), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(inside.tobytes())])
+
+
+def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of ``values[first[i]:first[i + 1]]`` for every text, in whole numbers."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[first])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values evenly (a fixed one-to-one mapping)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
