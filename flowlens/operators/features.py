@@ -7,9 +7,6 @@ jobs and streaming queries apply exactly the same transformation.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +28,10 @@ def assign_split(df: DataFrame, key: str = "line_id", seed: int = 42, train_shar
                          .otherwise(F.lit(HOLDOUT)))
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
+def complete_rows(df: DataFrame, numeric: list[str] = NUMERIC) -> DataFrame:
     """Rows whose numeric features are all present and not NaN."""
     cond = F.lit(True)
-    for c in NUMERIC:
+    for c in numeric:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     return df.filter(cond)
 
@@ -52,17 +49,6 @@ def category_index_table(train: DataFrame, features: list[str] = CATEGORICAL) ->
     return counts.select("feature", "value", (F.row_number().over(w) - 1).cast("double").alias("index"), "count")
 
 
-def preprocessing(features_col: str = "features") -> Pipeline:
-    """Unfitted preprocessing: category indices (unseen and null values take
-    the extra index), the nine-value vector, and division by the sample
-    standard deviation without centring."""
-    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            handleInvalid="keep", stringOrderType="frequencyDesc")
-    assembler = VectorAssembler(inputCols=VECTOR_ORDER, outputCol="unscaled_features")
-    scaler = StandardScaler(inputCol="unscaled_features", outputCol=features_col, withStd=True, withMean=False)
-    return Pipeline(stages=[indexer, assembler, scaler])
-
-
 def scaler_statistics(indexed_train: DataFrame) -> DataFrame:
     """Sample standard deviation of each vector position over the training rows.
 
@@ -72,7 +58,3 @@ def scaler_statistics(indexed_train: DataFrame) -> DataFrame:
                                F.coalesce(F.col(c), F.lit(0.0)).alias("std"))
                       for i, c in enumerate(VECTOR_ORDER)])
     return stats.select(F.explode(pairs).alias("_p")).select("_p.*")
-
-
-def features_array(df: DataFrame, features_col: str = "features") -> Column:
-    return vector_to_array(F.col(features_col))

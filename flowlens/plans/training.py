@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import evaluation as ev
 from flowlens.operators import features as feat
 from flowlens.operators import models
-from flowlens.schemas import CATEGORICAL, VECTOR_ORDER
+from flowlens.schemas import CATEGORICAL, NUMERIC
 from flowlens.session import newest, path_signature, publish, run_folder, shared_root, table_path
 from flowlens.sources import connections as conn_io
 from flowlens.sources import metric_docs as docs_io
@@ -136,16 +136,18 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.category_index_table(rows.filter(F.col("split") == feat.TRAIN))
 
 
-def fit_preprocessing(rows: DataFrame) -> PipelineModel:
+def fit_preprocessing(rows: DataFrame, numeric: list[str] = NUMERIC) -> PipelineModel:
     """Fit indices on every training-split row and the scaler on the complete ones.
 
+    The vector holds the three category indices and the ``numeric`` features.
     Only training-split rows reach the fit, so hold-out rows never influence
     indices or scales."""
     train = rows.filter(F.col("split") == feat.TRAIN)
-    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+    indices = [f"{c}_idx" for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=indices,
                             handleInvalid="keep", stringOrderType="frequencyDesc").fit(train)
-    assembler = VectorAssembler(inputCols=VECTOR_ORDER, outputCol="unscaled_features", handleInvalid="keep")
-    complete = assembler.transform(indexer.transform(feat.complete_rows(train)))
+    assembler = VectorAssembler(inputCols=indices + numeric, outputCol="unscaled_features", handleInvalid="keep")
+    complete = assembler.transform(indexer.transform(feat.complete_rows(train, numeric)))
     scaler = StandardScaler(inputCol="unscaled_features", outputCol="features",
                             withStd=True, withMean=False).fit(complete)
     return PipelineModel(stages=[indexer, assembler, scaler])
@@ -159,8 +161,8 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.scaler_statistics(indexed)
 
 
-def _prepared(prep: PipelineModel, rows: DataFrame) -> DataFrame:
-    return prep.transform(feat.complete_rows(rows)).select("line_id", "split", "label", "features")
+def _prepared(prep: PipelineModel, rows: DataFrame, numeric: list[str] = NUMERIC) -> DataFrame:
+    return prep.transform(feat.complete_rows(rows, numeric)).select("line_id", "split", "label", "features")
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +184,8 @@ def in_training_layout(rows: DataFrame) -> DataFrame:
     return rows.repartition(TRAINING_PARTITIONS, "line_id").sortWithinPartitions("line_id")
 
 
-def prepare_features(spark: SparkSession, records: DataFrame, path: str) -> tuple[PipelineModel, DataFrame]:
+def prepare_features(spark: SparkSession, records: DataFrame, path: str,
+                     numeric: list[str] = NUMERIC) -> tuple[PipelineModel, DataFrame]:
     """The fitted preprocessing and the feature table of all complete records, in the training layout.
 
     The records are parsed once and kept for the three passes of the
@@ -191,21 +194,21 @@ def prepare_features(spark: SparkSession, records: DataFrame, path: str) -> tupl
     many passes of a model fit."""
     rows = in_training_layout(feat.assign_split(records)).persist()
     try:
-        prep = fit_preprocessing(rows)
-        _prepared(prep, rows).write.parquet(path)
+        prep = fit_preprocessing(rows, numeric)
+        _prepared(prep, rows, numeric).write.parquet(path)
     finally:
         rows.unpersist()
     return prep, in_training_layout(spark.read.parquet(path)).persist()
 
 
-def train_all(spark: SparkSession, records: DataFrame, home: str) -> ModelPaths:
+def train_all(spark: SparkSession, records: DataFrame, home: str, numeric: list[str] = NUMERIC) -> ModelPaths:
     """Fit preprocessing, forest and logistic regression; evaluate and save them in a new folder of ``home``.
 
     The folder is published last: readers go on with the models before it until then, and a run
     that breaks off changes nothing for them."""
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     paths = ModelPaths(f"{home}/{run}")
-    prep, prepared = prepare_features(spark, records, paths.features)
+    prep, prepared = prepare_features(spark, records, paths.features, numeric)
     try:
         train = prepared.filter(F.col("split") == feat.TRAIN)
         forest = models.random_forest().fit(train)
@@ -223,12 +226,12 @@ def train_all(spark: SparkSession, records: DataFrame, home: str) -> ModelPaths:
     return paths
 
 
-def model_home(spark: SparkSession, data_dir: str) -> str:
+def model_home(spark: SparkSession, data_dir: str, feature_set: str = "") -> str:
     """The folder for the training runs of a connection table: keyed by its location, size and
-    modification time, so a changed table gets new models."""
+    modification time, so a changed table gets new models.  Each feature set has its own."""
     source = table_path(data_dir, "connection_lines")
-    key = hashlib.sha1(f"{source}|{path_signature(spark, source)}|{models.FOREST_PARAMS}".encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/flowlens/models/{key}"
+    key = "|".join(filter(None, [source, path_signature(spark, source), str(models.FOREST_PARAMS), feature_set]))
+    return f"{shared_root(spark)}/flowlens/models/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def connection_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,11 +240,16 @@ def connection_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs_io.read_document(spark, paths.metrics)
 
 
+def published_models(spark: SparkSession, home: str) -> ModelPaths | None:
+    """The newest models of ``home``, if any are published."""
+    run = newest(spark, f"{home}/published")
+    return ModelPaths(f"{home}/{run}") if run else None
+
+
 def ensure_models(spark: SparkSession, data_dir: str) -> ModelPaths:
     """The newest models of this connection table, training them first if none are published."""
     home = model_home(spark, data_dir)
-    run = newest(spark, f"{home}/published")
-    return ModelPaths(f"{home}/{run}") if run else train_all(spark, connection_csv_scan(spark, data_dir), home)
+    return published_models(spark, home) or train_all(spark, connection_csv_scan(spark, data_dir), home)
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, estimator) -> DataFrame:

@@ -88,6 +88,17 @@ VECTOR_ORDER = ["protocol_type_idx", "service_idx", "flag_idx", "duration", "src
 CATEGORICAL = ["protocol_type", "service", "flag"]
 NUMERIC = ["duration", "src_bytes", "dst_bytes", "land", "wrong_fragment", "urgent"]
 
+# What a labelled record says about the content of its connection (fields 9 to 21).
+CONTENT_FEATURES = ["hot", "num_failed_logins", "logged_in", "num_compromised", "root_shell", "su_attempted",
+                    "num_root", "num_file_creations", "num_shells", "num_access_files", "num_outbound_cmds",
+                    "is_host_login", "is_guest_login"]
+# What it says about earlier connections to the same host or service (fields 22 to 40).
+HISTORY_FEATURES = ["count", "srv_count", "serror_rate", "srv_serror_rate", "rerror_rate", "srv_rerror_rate",
+                    "same_srv_rate", "diff_srv_rate", "srv_diff_host_rate", "dst_host_count", "dst_host_srv_count",
+                    "dst_host_same_srv_rate", "dst_host_diff_srv_rate", "dst_host_same_src_port_rate",
+                    "dst_host_srv_diff_host_rate", "dst_host_serror_rate", "dst_host_srv_serror_rate",
+                    "dst_host_rerror_rate", "dst_host_srv_rerror_rate"]
+
 # Evaluation metrics of one model.
 METRIC_NAMES = ["auc", "accuracy", "f1", "weightedPrecision", "weightedRecall"]
 CONFUSION_CELLS = ["tp", "fp", "tn", "fn"]

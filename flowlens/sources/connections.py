@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import binary_label, with_parsed
-from flowlens.schemas import CONNECTION_COLUMNS, CONNECTION_FIELD_COUNT
+from flowlens.schemas import CONNECTION_COLUMNS, CONNECTION_FIELD_COUNT, CONTENT_FEATURES, HISTORY_FEATURES
 
 # Positions of the connection layout.
 TEXT_FIELDS = {1: "protocol_type", 2: "service", 3: "flag", 41: "raw_label"}
 DOUBLE_FIELDS = {0: "duration", 4: "src_bytes", 5: "dst_bytes"}
 INTEGER_FIELDS = {6: "land", 7: "wrong_fragment", 8: "urgent", 42: "difficulty"}
 NUMERIC_POSITIONS = [0, *range(4, 41)]
+FURTHER_FIELDS = dict(enumerate(CONTENT_FEATURES + HISTORY_FEATURES, 9))
 
 _SEPARATOR = "\u0001"
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -54,19 +55,22 @@ def classify_connection_lines(lines: DataFrame) -> DataFrame:
               .otherwise(F.lit("bad_value")))
     typed = ([value(i).alias(name) for i, name in TEXT_FIELDS.items()]
              + [value(i).try_cast("double").alias(name) for i, name in DOUBLE_FIELDS.items()]
-             + [value(i).try_cast("int").alias(name) for i, name in INTEGER_FIELDS.items()])
+             + [value(i).try_cast("int").alias(name) for i, name in INTEGER_FIELDS.items()]
+             + [value(i).try_cast("double").alias(name) for i, name in FURTHER_FIELDS.items()])
     return df.select("line_id", "source_file", "line", n.cast("int").alias("fields"),
                      status.alias("status"), *typed)
 
 
 def parse_connections(lines: DataFrame, source_file: str | None = "train",
-                      normal_value: str = "normal") -> DataFrame:
+                      normal_value: str = "normal", further: list[str] | None = None) -> DataFrame:
     """Valid records of one file (``None``: all files) with the nine basic
-    features, the raw label and the binary label (0 only for exactly ``normal``)."""
+    features, the raw label and the binary label (0 only for exactly ``normal``).
+
+    ``further`` names features of the fields beyond these that are wanted too."""
     if source_file is not None:
         lines = lines.filter(F.col("source_file") == source_file)
     c = classify_connection_lines(lines).filter(F.col("status") == "valid")
-    return c.withColumn("label", binary_label(F.col("raw_label"), normal_value)).select(*CONNECTION_COLUMNS)
+    return c.withColumn("label", binary_label(F.col("raw_label"), normal_value)).select(*CONNECTION_COLUMNS, *(further or []))
 
 
 def connection_rejects(lines: DataFrame) -> DataFrame:
