@@ -83,16 +83,28 @@ def parse_iso_time(text: Column) -> Column:
     return F.try_to_timestamp(micros, F.lit(ISO_READ_FORMAT))
 
 
+# A number that JSON lacks, with an even number of quotes behind it: it stands outside of any text.
+_NOT_FINITE = (r':\s*-?(?:NaN|Infinity|INF)(?=\s*[,}])'
+               r'(?=[^"]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"]*+)*+$)')
+
+
 def one_json_object(text: Column) -> Column:
     """The variant of a text that is exactly one JSON object; null for any other text.
 
-    The text is parsed as the only element of a list, as a parser stops after the first
-    complete value and would not see what follows it.  NaN and infinite numbers, which some
-    writers leave in, read as null."""
-    finite = F.regexp_replace(text, r":\s*-?(?:NaN|Infinity|INF)(?=\s*[,}])", ":null")
-    parsed = F.try_parse_json(F.concat(F.lit('{"a":['), finite, F.lit("]}")))
-    is_one = F.try_variant_get(parsed, "$.a[1]", "variant").isNull() & strip_ws(text).startswith("{")
-    return F.when(is_one, F.try_variant_get(parsed, "$.a[0]", "variant"))
+    A parser stops after the first complete value and would not see what follows it.  So the text is
+    parsed as the first of two list elements, with its own checksum, which it cannot hold, as the second.
+    NaN and infinite numbers, which some writers leave in, read as null."""
+    finite = F.when(text.rlike("NaN|Infinity|INF"), F.regexp_replace(text, _NOT_FINITE, ":null")).otherwise(text)
+    check = F.md5(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), finite, F.lit(',"'), check, F.lit('"]')))
+    is_one = (F.try_variant_get(parsed, "$[1]", "string") == check) & strip_ws(text).startswith("{")
+    return F.when(is_one, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``one_json_object(text)`` as column ``name``.  Of a member name that repeats, the last one counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_parsed(df, one_json_object(text), name)
 
 
 def json_type(value: Column, path: str) -> Column:

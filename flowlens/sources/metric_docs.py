@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.functions.columns import json_type, one_json_object, with_parsed
+from flowlens.functions.columns import json_type, with_json_object
 from flowlens.schemas import CONFUSION_CELLS, METRIC_NAMES
 
 _TOP_SCHEMA = T.MapType(T.StringType(), T.StringType())
@@ -22,10 +22,10 @@ def explode_document(docs: DataFrame, body: str = "body") -> DataFrame:
     A body that is not one complete JSON object gives no rows; so does an
     empty object.  Top-level members whose value is not an object are
     skipped.  Members that are missing, null or not numbers read as null."""
-    top = F.when(one_json_object(F.col(body)).isNotNull(), F.from_json(F.col(body), _TOP_SCHEMA, _OPTIONS))
     other = [c for c in docs.columns if c != body]
-    exploded = docs.select(*other, F.explode(top).alias("model", "_v"))
-    parsed = with_parsed(exploded, one_json_object(F.col("_v")), "_m").filter(F.col("_m").isNotNull())
+    objects = with_json_object(docs, F.col(body), "_top").filter(F.col("_top").isNotNull())
+    exploded = objects.select(*other, F.explode(F.from_json(F.col(body), _TOP_SCHEMA, _OPTIONS)).alias("model", "_v"))
+    parsed = with_json_object(exploded, F.col("_v"), "_m").filter(F.col("_m").isNotNull())
 
     def number(path: str, types: str, kind: str) -> Column:
         return F.when(json_type(F.col("_m"), path).rlike(types), F.try_variant_get("_m", path, kind))

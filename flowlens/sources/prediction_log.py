@@ -11,10 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import (json_type, one_json_object, parse_iso_time, strip_ws, verdict_label,
-                                        with_parsed)
+from flowlens.functions.columns import json_type, parse_iso_time, strip_ws, verdict_label, with_json_object
 from flowlens.schemas import LOG_COLUMNS, LOG_SCHEMA
 
+
 def _integer(value: Column, field: str) -> Column:
     """Integer member of a JSON object; null when missing, null or not an integer."""
     return F.when(json_type(value, f"$.{field}") == "BIGINT", F.try_variant_get(value, f"$.{field}", "int"))
@@ -25,7 +25,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
 
     Input columns: ``line_id``, ``line``.  Output: the log columns plus ``line``
     and ``status``."""
-    df = with_parsed(lines.select("line_id", "line"), one_json_object(F.col("line")), "_j")
+    df = with_json_object(lines.select("line_id", "line"), F.col("line"), "_j")
     value = F.col("_j")
     text = lambda field: F.try_variant_get(value, f"$.{field}", "string").alias(field)
     blank = F.coalesce(strip_ws(F.col("line")) == F.lit(""), F.lit(True))

@@ -10,7 +10,7 @@ ROW = '{"captured_at": "2026-03-02T00:00:00.123456789+00:00", "src_ip": "10.0.0.
 
 
 def test_log_lines_hold_one_object(spark, scratch):
-    bad = [ROW + ROW, ROW + " " + ROW, ROW + "}", ROW + "]", ROW + ",", ROW[:-4], "[1]", "3", "null", ROW + "x"]
+    bad = [ROW + "]}", ROW + '],"b":[1', ROW + "]", ROW + ",1", ROW + ROW, ROW + " " + ROW, ROW + "}", ROW + "]", ROW + ",", ROW[:-4], "[1]", "3", "null", ROW + "x"]
     lines = spark.createDataFrame(list(enumerate([ROW, f" {ROW} ", *bad, "", None])), "line_id long, line string")
     status = [r.status for r in prediction_log.classify_log_lines(lines).orderBy("line_id").collect()]
     assert status == ["row", "row"] + ["broken"] * len(bad) + ["blank", "blank"]
@@ -20,6 +20,15 @@ def test_log_lines_hold_one_object(spark, scratch):
     assert prediction_log.read_json_log(spark, scratch + "/log").count() == 2
 
 
+def test_unusual_log_lines_are_rows(spark):
+    lines = {ROW.replace('"prediction": 1', '"prediction": 0, "prediction": 1'): ("10.0.0.1", 1),
+             ROW.replace("10.0.0.1", "a:NaN,b"): ("a:NaN,b", 1),
+             ROW.replace("10.0.0.1", 'a\\": NaN, \\\\'): ('a": NaN, \\', 1),
+             ROW.replace('"prediction": 1', '"prediction": -Infinity'): ("10.0.0.1", None)}
+    found = prediction_log.parse_log_lines(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
+    assert [(r.src_ip, r.prediction) for r in found.orderBy("line_id").collect()] == list(lines.values())
+
+
 @pytest.mark.parametrize("value", ['"1"', "1.5", "true", "null", "99999999999", "{}"])
 def test_log_integers_are_integers(spark, value):
     line = ROW.replace('"prediction": 1', f'"prediction": {value}')
@@ -32,7 +41,8 @@ def test_flow_line_types_count_at_the_top_only(spark):
             '"land": 0, "wrong_fragment": 0, "urgent": 0}')
     cases = {good: "valid", good[:-1] + ', "meta": {"service": 80, "duration": "x"}}': "valid",
              good.replace('"http"', "80"): "malformed", good.replace(": 5", ': "5"'): "malformed",
-             good + good: "malformed", good + " x": "malformed", good.replace(": 5", ": NaN"): "missing_numeric"}
+             good + "]}": "malformed", good + '],"b":[1': "malformed", good[:-1] + ', "urgent": 0}': "valid",
+             good.replace("http", "a:NaN,b"): "valid", good + good: "malformed", good + " x": "malformed", good.replace(": 5", ": NaN"): "missing_numeric"}
     lines = spark.createDataFrame([(i, "f", line) for i, line in enumerate(cases)],
                                   "line_id long, file_name string, line string")
     found = [r.status for r in flow_records.classify_flow_lines(lines).orderBy("line_id").collect()]
@@ -41,7 +51,8 @@ def test_flow_line_types_count_at_the_top_only(spark):
 
 def test_metric_documents(spark):
     body = '{"forest": {"auc": %s, "accuracy": 1, "confusion_matrix": {"tp": 3, "fp": "4"}}}'
-    bodies = [body % "0.5", body % '"NaN"', body % "NaN", (body % "0.5") * 2, body % "0.5" + "x"]
+    bodies = [body % "0.5", body % '"NaN"', body % "NaN", (body % "0.5") * 2, body % "0.5" + "x",
+              body % "0.5" + "]}", body % "0.5" + '],"b":[1']
     docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
     rows = metric_docs.explode_document(docs).orderBy("doc_id").collect()
     assert [(r.doc_id, r.auc, r.accuracy, r.tp, r.fp) for r in rows] == [
