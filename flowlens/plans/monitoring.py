@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.operators import incidents
 from flowlens.operators import monitoring as mon
 from flowlens.session import run_folder, shared_root, table_path
 from flowlens.sources import exports
 from flowlens.sources import prediction_log as plog
+from flowlens.sources import verdict_history as history
 
 # SQL statement (DuckDB) stating how a log line becomes a row; the views below
 # build on it.  Tests run these statements against the same tables.
@@ -86,6 +88,17 @@ FROM log_rows WHERE service IS NOT NULL AND verdict IS NOT NULL GROUP BY service
 STREAM_VERDICTS_BY_PROTOCOL_SQL = _with_rows("""
 SELECT protocol_type, verdict, count(*) AS count FROM log_rows
 WHERE protocol_type IS NOT NULL AND verdict IS NOT NULL GROUP BY 1, 2""")
+_RECORD = "captured_at, src_ip, dst_ip, sport, dport, protocol_type, service, flag, prediction, verdict"
+VERDICT_HISTORY_SQL = _with_rows(f"SELECT DISTINCT {_RECORD}, CAST(captured_at AS DATE) AS log_date FROM log_rows")
+ATTACK_INCIDENTS_SQL = _with_rows(f"""
+SELECT src_ip, min(captured_at) AS started_at, max(captured_at) AS ended_at, count(*) AS flows,
+       count(DISTINCT dst_ip) AS targets, count(DISTINCT dport) AS ports
+FROM (SELECT *, sum(opens) OVER (PARTITION BY src_ip ORDER BY captured_at) AS incident
+      FROM (SELECT *, CASE WHEN captured_at - lag(captured_at) OVER (PARTITION BY src_ip ORDER BY captured_at)
+                                <= INTERVAL 1 HOUR THEN 0 ELSE 1 END AS opens
+            FROM (SELECT DISTINCT {_RECORD} FROM log_rows)
+            WHERE verdict = 'attack' AND captured_at IS NOT NULL AND src_ip IS NOT NULL))
+GROUP BY src_ip, incident""")
 PREDICTION_LOG_QUALITY_SQL = f"""
 WITH log_rows AS ({LOG_ROWS_SQL.replace('SELECT line_id,', 'SELECT line_id, line,', 1)})
 SELECT (SELECT count(*) FROM prediction_lines) AS lines,
@@ -212,3 +225,15 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in panels[1:]:
         out = out.unionByName(p)
     return out
+
+
+def verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict log as a history table by date that holds every record once."""
+    home = run_folder(spark, "verdict-history")
+    history.add_log_lines(plog.read_log_lines(spark, table_path(data_dir, "prediction_lines")), home)
+    return history.read_history(spark, home)
+
+
+def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attacks of the verdict history as incidents: per source, attacks at most an hour apart."""
+    return incidents.attack_incidents(verdict_history(spark, data_dir))
