@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.plans import evaluation, flows, monitoring, scoring, training
+from flowlens.plans import detection, evaluation, flows, history, monitoring, scoring, training
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -67,4 +67,12 @@ BATCH_JOBS: dict[str, Job] = {
     "flow_records": scoring.valid_flows,
     "flow_batch_scoring": scoring.flow_batch_scoring,
     "packet_to_verdict_batch": scoring.packet_to_verdict_batch,
+    # history and detection
+    "connection_history_features": history.connection_history_features,
+    "history_aware_scoring": history.history_aware_scoring,
+    "verdict_history": monitoring.verdict_history,
+    "attack_incidents": monitoring.attack_incidents,
+    "live_feature_drift": detection.live_feature_drift,
+    "full_model_training": detection.full_model_training,
+    "attack_type_detection": detection.attack_type_detection,
 }

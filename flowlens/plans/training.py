@@ -31,9 +31,9 @@ from flowlens.sources import metric_docs as docs_io
 log = logging.getLogger("flowlens")
 
 FOREST, LOGISTIC = "random_forest", "logistic_regression"
-# A forest draws its samples partition by partition, so the rows always lie in the same number of
-# partitions, whatever the cluster.  Raise it for training data beyond some 100 GB; the forest then changes.
-TRAINING_PARTITIONS = 32
+# A forest draws its samples partition by partition.  So the number of partitions follows from the number
+# of records alone, never from the cluster: one for every 250,000 records, and at least 32.
+LEAST_PARTITIONS, RECORDS_PER_PARTITION = 32, 250_000
 
 # SQL statement (DuckDB) for the CSV layout, split and category indices.
 CONNECTION_FIELDS_SQL = """
@@ -179,9 +179,13 @@ def _holdout_predictions(model, prepared: DataFrame) -> DataFrame:
         "line_id", "label", "prediction", "probability_attack")
 
 
-def in_training_layout(rows: DataFrame) -> DataFrame:
-    """``rows`` in an order and partitioning that depend on nothing but the line ids."""
-    return rows.repartition(TRAINING_PARTITIONS, "line_id").sortWithinPartitions("line_id")
+def training_partitions(records: int) -> int:
+    return max(LEAST_PARTITIONS, -(-records // RECORDS_PER_PARTITION))
+
+
+def in_training_layout(rows: DataFrame, partitions: int = LEAST_PARTITIONS) -> DataFrame:
+    """``rows`` in an order and partitioning that depend on nothing but their line ids and number."""
+    return rows.repartition(partitions, "line_id").sortWithinPartitions("line_id")
 
 
 def prepare_features(spark: SparkSession, records: DataFrame, path: str,
@@ -192,13 +196,14 @@ def prepare_features(spark: SparkSession, records: DataFrame, path: str,
     preprocessing fit and transform.  The feature table is written
     to the shared folder and read back, which cuts the lineage before the
     many passes of a model fit."""
-    rows = in_training_layout(feat.assign_split(records)).persist()
+    partitions = training_partitions(records.count())
+    rows = in_training_layout(feat.assign_split(records), partitions).persist()
     try:
         prep = fit_preprocessing(rows, numeric)
         _prepared(prep, rows, numeric).write.parquet(path)
     finally:
         rows.unpersist()
-    return prep, in_training_layout(spark.read.parquet(path)).persist()
+    return prep, in_training_layout(spark.read.parquet(path), partitions).persist()
 
 
 def train_all(spark: SparkSession, records: DataFrame, home: str, numeric: list[str] = NUMERIC) -> ModelPaths:
