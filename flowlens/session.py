@@ -83,6 +83,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents; an existing one stays as it is."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``run_folder`` has named and the same run has written."""
     fs, jpath = _hadoop_fs(spark, path)

@@ -16,6 +16,7 @@ from flowlens.schemas import FLOW_COLUMNS, PACKET_SCHEMA
 from flowlens.sources import packets as pio
 from flowlens.sources import prediction_log as plog
 from flowlens.streaming import flows as sflows
+from flowlens.streaming import live
 from flowlens.streaming import scoring as sscore
 from flowlens.streaming import verdicts as sverd
 
@@ -228,3 +229,26 @@ def test_packets_to_sensor_files_to_verdicts(spark, small_dir, scratch):
     want = scoring_jobs.score_flows(PipelineModel.load(model), flows.withColumn("line_id", F.lit(0))).collect()
     assert len(want) == 12
     assert sorted(map(tuple, got)) == sorted(tuple(r[c] for c in got[0].__fields__) for r in want)
+
+
+def test_live_system_equals_batch_when_either_side_restarts(spark, small_dir, scratch):
+    model = ensure_models(spark, small_dir).forest
+    src, sensor, out, checkpoints = (f"{scratch}/{name}" for name in ("packets", "sensor", "out", "checkpoints"))
+    rows = [r for i in range(4) for r in packet_rows(100 * i + 1, 300 * i)]
+    add = lambda i: add_file(spark, spark.createDataFrame(rows[30 * i:30 * (i + 1)], PACKET_SCHEMA), src, f"p{i}")
+    run = lambda: live.run_live_system(spark, src, sensor, model, out, checkpoints, lateness="1 minute", trigger_seconds=0.5)
+    add(0)
+    run()
+    add(1)
+    add(2)
+    # The scorer is down while the assembler goes on.
+    sflows.run_sensor_file_assembly(spark, src, sensor, f"{checkpoints}/assembler", lateness="1 minute")
+    add(3)
+    sflows.write_end_of_input(spark, src)
+    run()
+    run()
+    flows = ops.directed_flows(pio.admit(spark.createDataFrame(rows, PACKET_SCHEMA)))
+    want = scoring_jobs.score_flows(PipelineModel.load(model), flows, "flow_id").drop("flow_id").collect()
+    got = sscore.read_log(spark, f"{out}/log").drop("line_id", "batch_id").collect()
+    assert len(want) == 24
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
