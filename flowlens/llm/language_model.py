@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.llm.shared import NewestTable, range_bits, table, written
+from flowlens.llm.shared import NewestTable, table, written
 from flowlens.llm.words import HashIndex, add_counts, hash_ranges, mix, slices, split_words, word_hashes
 
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -40,7 +40,8 @@ TOKENS_AT_ONCE = 2_000_000       # tokens counted in memory before they are sent
 SCORED_BYTES = 1 << 20           # text scored at once
 WORDS_AT_ONCE = 16_000_000       # 12 bytes each
 FILTER_BYTES = 256 << 20         # of the pair filter at once
-BITS, PROBES = 10, 4             # for each pair and level: about one false answer in 80
+RANGE_BITS = 10                  # 1,024 hash ranges on any cluster: scores depend on the texts alone
+BITS, PROBES = 16, 6             # for each pair and level: about one false answer in 1,000
 PRIOR = 50.0
 
 COUNTS = "part int, kind string, hashes binary, counts binary"
@@ -182,8 +183,7 @@ class PairFilter:
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
     """Word counts and pair filters of a ``text`` column, one row for each kind and hash range, as a written table."""
-    bits = range_bits(texts.sparkSession)
-    counted = texts.select("text").mapInArrow(_count(bits), COUNTS)
+    counted = texts.select("text").mapInArrow(_count(RANGE_BITS), COUNTS)
     merged = counted.groupBy("part", "kind").applyInArrow(
         _merge, "part int, kind string, size long, total long, hashes binary, counts binary, filter binary")
     return written(merged, "ngram-counts")
@@ -200,15 +200,15 @@ def _groups(sizes: list[int], limit: int) -> list[range]:
     return [range(a, b) for a, b in zip(starts, starts[1:] + [len(sizes)])]
 
 
-def _sizes(ngrams: DataFrame, bits: int) -> list[int]:
+def _sizes(ngrams: DataFrame) -> list[int]:
     found = {r.part: r["size"] for r in ngrams.select("part", "size").collect()}
-    return [found.get(part, 0) for part in range(1 << bits)]
+    return [found.get(part, 0) for part in range(1 << RANGE_BITS)]
 
 
 def word_counts(ngrams: DataFrame, words_at_once: int = WORDS_AT_ONCE) -> Iterator[WordCounts]:
     """Word counts in parts of at most about ``words_at_once`` words; usually one."""
     words = ngrams.where("kind = 'word'")
-    sizes = _sizes(words, range_bits(ngrams.sparkSession))
+    sizes = _sizes(words)
     total, distinct = words.agg(F.sum("total")).first()[0] or 0, sum(sizes)
     for group in _groups(sizes, words_at_once):
         rows = sorted(words.where(F.col("part").between(group[0], group[-1])).select("part", "hashes", "counts")
@@ -221,16 +221,15 @@ def word_counts(ngrams: DataFrame, words_at_once: int = WORDS_AT_ONCE) -> Iterat
 
 def pair_filters(ngrams: DataFrame, filter_bytes: int = FILTER_BYTES) -> Iterator[PairFilter]:
     """The pair filter in parts of at most about ``filter_bytes``, which cover all hash ranges."""
-    bits = range_bits(ngrams.sparkSession)
     pairs = ngrams.where("kind = 'pair'")
-    sizes = _sizes(pairs, bits)
+    sizes = _sizes(pairs)
     for group in _groups(sizes, filter_bytes):
         first = np.append(0, np.cumsum(sizes[group[0]:group[-1] + 1]))
         held = np.zeros(first[-1], np.uint8)
         for row in pairs.where(F.col("part").between(group[0], group[-1])).select("part", "filter").toLocalIterator():
             at = row.part - group[0]
             held[first[at]:first[at + 1]] = np.frombuffer(row["filter"], np.uint8)
-        yield PairFilter(group[0], first, held, bits)
+        yield PairFilter(group[0], first, held, RANGE_BITS)
 
 
 def score_texts(words: WordCounts, pair_filter: PairFilter, texts: pa.Array, earlier: pa.Array) -> pa.Array:

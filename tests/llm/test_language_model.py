@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.llm.language_model import add_scores, count_ngrams, pair_filters
+from flowlens.llm.language_model import add_scores, count_ngrams, document_scores, pair_filters
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,3 +72,37 @@ def test_nothing_to_learn_from(spark):
     rows = add_scores(df, count_ngrams(df.where(F.lit(False)))).collect()
     assert [(r.lm.n_tokens, r.lm.n_known, r.lm.base_score) for r in rows] == [(3, 0, 0.0), (1, 0, 0.0)]
     assert all(math.isfinite(r.lm.score) for r in rows)
+
+
+def test_scores_do_not_depend_on_the_cluster(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        found = []
+        for partitions in ("4", "64"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append({r.doc_id: r.score for r in document_scores(spark, small_dir).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == pytest.approx(found[1], rel=1e-12)
+
+
+def test_score_by_plain_counting(spark):
+    """The filter tells pairs apart well enough for scores close to those from exact counts by level."""
+    rng = random.Random(8)
+    text = lambda: " ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(300))
+    train, new = [text() for _ in range(60)], [text() for _ in range(10)]
+    singles, both, total = Counter(), Counter(), 0
+    for t in train:
+        own = words(t)
+        singles.update(own)
+        both.update(zip([None, *own], own))
+    total, distinct = sum(singles.values()), len(singles)
+    rows = add_scores(spark.createDataFrame([(t,) for t in new], "text string"),
+                      count_ngrams(spark.createDataFrame([(t,) for t in train], "text string"))).collect()
+    for row in rows:
+        expected, own = 0, words(row.text)
+        for before, word in zip([None, *own], own):
+            count = both[before, word]
+            count = min(1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count else 0, singles[before], singles[word])
+            expected += math.log10((count + 50 * (singles[word] + 1) / (total + distinct + 1)) / (singles[before] + 50))
+        assert row.lm.score == pytest.approx(expected, rel=0.01)

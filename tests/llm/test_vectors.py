@@ -41,6 +41,18 @@ def test_recall(spark, monkeypatch, blocks):
     assert recall(found, data) > 0.95
 
 
+@pytest.mark.parametrize("length", [1e6, 1e20, 1e-20])
+def test_single_vectors_of_another_length(spark, length):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(3000, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[[7, 40]] *= length
+    data = [(i, p.tolist()) for i, p in enumerate(points)]
+    found = nearest_neighbours(spark.createDataFrame([(*r, 1) for r in data], SCHEMA), F.col("vec_id") % 20 == 0).collect()
+    assert len(found) == 150 * 20
+    assert recall(found, data) > 0.95
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     data = [(0, [1.0, 0.0]), (20, [0.0, 2.0]), (3, [1.0, 1.0]), (4, [1.0, 1.0]), (5, [-1.0, 0.5])]
