@@ -5,7 +5,7 @@ A turn has a role and parts: text, image, audio or document.  A formatted turn i
     <|start|>role<|text|>body<|end|>
 
 where the body holds the texts and, in place, one placeholder (``<|image|>`` ...)
-for each attachment.  Attachments are listed in order with their reference and
+for each attachment, ``<|other|>`` if it is no image, audio or document.  Attachments are listed in order with their reference and
 with the number of tokens that their placeholder expands to.
 
 Texts and roles may contain control strings, of this template or of other common
@@ -30,6 +30,7 @@ PART_TYPE = ("array<struct<type: string, text: string, ref: string, width: int,
 _OPENER = r"([<\[])(\\*)"
 _TAIL = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 
+ATTACHMENTS = ["image", "audio", "document"]
 IMAGE_PATCH = 28         # pixels along each side of the square that one image token covers
 AUDIO_RATE = 25          # tokens for each second of sound
 DOCUMENT_PAGE = 1024     # tokens for each page
@@ -68,7 +69,8 @@ def render(parts: Column) -> Column:
     def visit(part: Column, at: Column) -> Column:
         joint = F.when((at > 0) & is_text(F.get(parts, at - 1)), NEXT).otherwise("")
         return F.when(is_text(part), F.concat(joint, escape(F.coalesce(part["text"], F.lit("")))))\
-            .otherwise(F.concat(F.lit("<|"), F.regexp_replace(part["type"], r"\W", ""), F.lit("|>")))
+            .otherwise(F.concat(F.lit("<|"), F.when(part["type"].isin(*ATTACHMENTS), part["type"]).otherwise("other"),
+                                F.lit("|>")))
 
     return F.coalesce(F.array_join(F.transform(parts, visit), ""), F.lit(""))
 

@@ -40,6 +40,11 @@ UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def holds_letter(text: str) -> bool:
+    """Whether any character is a letter; the pattern also finds numbers such as ½ and Ⅷ."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 @dataclass
 class ByteNetwork:
     """``filters`` has one column per filter over the widest span; narrower filters are zero beyond their width."""
@@ -131,7 +136,7 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def classify(network: ByteNetwork, texts: pa.Array, at_once: int = 256) -> tuple[list[str], np.ndarray]:
     """Language and its mean probability for every text of a column."""
     names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    rows = [i for i, t in enumerate(texts) if t.is_valid and LETTER.search(t.as_py())]
+    rows = [i for i, t in enumerate(texts) if t.is_valid and holds_letter(t.as_py())]
     if not rows or not network.languages:
         return names, scores
     group: list[int] = []
@@ -162,7 +167,7 @@ def sample_windows(labelled: DataFrame, sample: int = SAMPLE_WINDOWS) -> tuple[n
     place = lambda seed: F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30))
     picked = labelled.where(place(0) / (1 << 30) < chance).select(
         "lang", F.expr(f"substring(text, 1 + {_place_in_text()}, {WINDOW})").alias("part")).limit(2 * sample)
-    rows = sorted((r.lang, r.part) for r in picked.collect() if LETTER.search(r.part))
+    rows = sorted((r.lang, r.part) for r in picked.collect() if holds_letter(r.part))
     if not rows:
         return np.zeros((0, WINDOW), np.uint8), []
     parts = pa.array([part.encode()[:WINDOW].decode(errors="ignore") for _, part in rows])
@@ -197,7 +202,7 @@ def predictor(spark: SparkSession, network: ByteNetwork):
 def has_letter(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Whether a text has a letter, so that it can be in some language; a null text has none."""
     for texts in batches:
-        yield pa.array([t.is_valid and LETTER.search(t.as_py()) is not None for t in texts], pa.bool_())
+        yield pa.array([t.is_valid and holds_letter(t.as_py()) for t in texts], pa.bool_())
 
 
 def held_out(key: str = "doc_id") -> Column:

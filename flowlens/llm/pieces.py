@@ -32,6 +32,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.llm.shared import table
 from flowlens.llm.words import HashIndex, Words, mix, release_memory, slices, text_bytes, word_hashes
@@ -365,6 +366,22 @@ def sample_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
                            "log_inclusion double").withColumnRenamed("row", key)
 
 
+def _decoder(model):
+    @F.arrow_udf(T.StringType())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pieces in batches:
+            vocabulary = _vocabulary(model.value)
+            yield pa.array([None if ids is None else vocabulary.decode(ids) for ids in pieces.to_pylist()], pa.string())
+
+    return decode
+
+
+def read_pieces(rows: DataFrame, pieces: str = "pieces", text: str = "text", model: bytes | None = None) -> DataFrame:
+    """``rows`` with a column ``text`` of what their ``pieces`` were cut from; null stays null."""
+    shared = rows.sparkSession.sparkContext.broadcast(model or read_model())
+    return rows.withColumn(text, _decoder(shared)(pieces))
+
+
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two different segmentations of every document."""
     return sample_pieces(table(spark, data_dir, "documents"))

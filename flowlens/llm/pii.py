@@ -1,16 +1,15 @@
 """Replace personal data by pseudonyms of the same format.
 
-Card and account numbers, telephone numbers, IP addresses, dates, e-mail
-addresses and secret tokens are recognised and checked (calendar dates,
-address ranges).  The characters of a value that carry information are read as
+Card and account numbers, social security numbers, telephone numbers, IP addresses, dates,
+e-mail addresses, access keys and secret tokens are recognised and checked (check digits,
+calendar dates, number ranges).  The characters of a value that carry information are read as
 one number below ``size``; a keyed Feistel network permutes the numbers below
 ``size``, and the result is written back in the same format.  A permutation
 gives equal values equal pseudonyms and different values different ones, so
 records stay linked across documents; whoever holds the key can undo it.
 
-An unbroken card or account number that passes the Luhn check gets a pseudonym that
-passes it, and one that fails gets one that fails.  Digits in groups are a card number
-only if they are grouped like one and pass the check.  International account numbers
+Digits are a card number only if they pass the Luhn check, and digits in groups only if they
+are grouped like one; the pseudonym passes the check too.  International account numbers
 (IBAN) keep their country and get new check digits.  Telephone numbers are found in North
 American, international, French, German, British and Spanish grouping; nine digits in
 threes without a country read as a number with thousands, and stay.  Digits of any script are read by their value and
@@ -21,6 +20,7 @@ data is returned unchanged.
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -42,6 +42,7 @@ DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
 HEX = DIGITS + "abcdef"
+ACCENTED = "àáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœß"
 
 # Telephone numbers without a country code, or with groups of other sizes than 3-3-4.
 OTHER_PHONES = "|".join([
@@ -57,10 +58,15 @@ OTHER_PHONES = "|".join([
 ])
 # What may be personal data, by kind.  Numbers stand alone: no digit or letter touches them.
 PATTERNS = {
-    "email": r"(?<![\w.+%-])[A-Za-z0-9_.+%-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\w.+%-])[\w.+%-]+@(?:[^\W_](?:[\w-]*[^\W_])?\.)+[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
+    # Access keys with the marks of their issuers.
+    "key": r"(?<![A-Za-z0-9_-])(?:A[KS]IA[A-Z0-9]{16}|sk-[A-Za-z0-9_-]{20,}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,})"
+           r"(?![A-Za-z0-9_-])",
+    "long_address": r"(?<![\w:.])(?=[0-9A-Fa-f:]{4,39}(?![\w:]))(?:[0-9A-Fa-f]{1,4}:){2,7}(?::?[0-9A-Fa-f]{1,4}){1,6}(?![\w:])",
+    "security": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)",
-    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d(?=[Tt]\d\d:?\d\d)|(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-]))",
+    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d(?=[Tt]\d\d:?\d\d)|(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w-]))",
     "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w@])|(?<!\w)\+\d{9,14}(?![\w@])|" + OTHER_PHONES,
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}",
     "card": r"(?<![\w.])(?:\d{13,19}(?![\w@])|\d{4}[ -]\d{4,6}[ -]\d{4}|\d{6}[ -]\d{13}(?![\w@]))",
@@ -132,7 +138,7 @@ def _permute_characters(permutation: Permutation, kind: str, text: str, alphabet
 
 
 def _alphabets(text: str) -> list[str]:
-    return [next((a for a in (DIGITS, LOWER, UPPER) if c in a), "") for c in text]
+    return [next((a for a in (DIGITS, LOWER, UPPER, ACCENTED) if c in a), "") for c in text]
 
 
 def _is_grouped_card(text: str) -> bool:
@@ -146,7 +152,7 @@ def _is_grouped_card(text: str) -> bool:
 
 def _card(p: Permutation, text: str, forward: bool) -> str | None:
     if text.isdecimal():
-        return _card_digits(p, text, forward)
+        return _card_digits(p, text, forward) if int(text[-1]) == luhn_digit(text[:-1]) else None
     if not _is_grouped_card(text):
         return None
     text = _card_digits(p, text, forward)
@@ -156,19 +162,22 @@ def _card(p: Permutation, text: str, forward: bool) -> str | None:
 
 
 def _card_digits(p: Permutation, text: str, forward: bool) -> str:
-    digits = re.sub(r"\D", "", text)
-    body, offset = digits[:-1], (int(digits[-1]) - luhn_digit(digits[:-1])) % 10
+    body = re.sub(r"\D", "", text)[:-1]
     body = _permute_characters(p, "card", body, [DIGITS] * len(body), forward)
-    new = iter(body + str((luhn_digit(body) + offset) % 10))
+    new = iter(body + str(luhn_digit(body)))
     return "".join(next(new) if c.isdigit() else c for c in text)
 
 
 def _date(p: Permutation, text: str, forward: bool) -> str | None:
     iso = text[4] == "-"
-    year, month, day = (text[:4], text[5:7], text[8:]) if iso else (text[6:], text[3:5], text[:2])
+    first, second, last = re.split("[-./]", text)
+    year, month, day = (first, second, last) if iso else (last, second, first)
     month_first = not iso and int(month) > 12  # 12/31/2024
     if month_first:
         month, day = day, month
+    short = not iso and min(len(first), len(second)) == 1  # 3/7/1985
+    if short and any(len(part) == 2 and part[0] == "0" for part in (first, second)):
+        return None
     try:
         number = dt.date(int(year), int(month), int(day)).toordinal()
     except ValueError:
@@ -181,11 +190,15 @@ def _date(p: Permutation, text: str, forward: bool) -> str | None:
             FIRST_DAY + p.apply("date", LAST_DAY - FIRST_DAY + 1, number - FIRST_DAY, forward))
 
     new = permuted(number)
-    while month_first and new.day <= 12:  # else it would read as day first
+    # Else it would read as day first, or as a date of two digits each.
+    while month_first and new.day <= 12 or short and min(new.day, new.month) > 9:
         new = permuted(new.toordinal())
-    if not iso and not month_first:
-        return f"{new.day:02}{text[2]}{new.month:02}{text[5]}{new.year:04}"
-    return new.isoformat() if iso else f"{new.month:02}{text[2]}{new.day:02}{text[5]}{new.year:04}"
+    if iso:
+        return new.isoformat()
+    parts = (new.month, new.day) if month_first else (new.day, new.month)
+    first_mark, second_mark = re.findall("[./]", text)
+    size = 1 if short else 2
+    return f"{parts[0]:0{size}}{first_mark}{parts[1]:0{size}}{second_mark}{new.year:04}"
 
 
 def _address(p: Permutation, text: str, forward: bool) -> str | None:
@@ -196,6 +209,38 @@ def _address(p: Permutation, text: str, forward: bool) -> str | None:
     return ".".join(map(str, new.to_bytes(4)))
 
 
+def _long_address(p: Permutation, text: str, forward: bool) -> str | None:
+    try:
+        address = ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    if int(address) < 1 << 64:  # the address of no network: a time of day or a list of numbers
+        return None
+    number = p.apply("long address", 1 << 128, int(address), forward)
+    while number < 1 << 64:
+        number = p.apply("long address", 1 << 128, number, forward)
+    return str(ipaddress.IPv6Address(number))
+
+
+def _security(p: Permutation, text: str, forward: bool) -> str | None:
+    """A social security number; areas 000, 666 and from 900 on and zero groups are never given out."""
+    def valid(text: str) -> bool:
+        area, group, serial = map(int, text.split("-"))
+        return 0 < area < 900 and area != 666 and group > 0 and serial > 0
+
+    if not valid(text):
+        return None
+    text = _permute_characters(p, "security", text, _alphabets(text), forward)
+    while not valid(text):
+        text = _permute_characters(p, "security", text, _alphabets(text), forward)
+    return text
+
+
+def _key(p: Permutation, text: str, forward: bool) -> str:
+    kept = 4 if text[0] in "Ag" else text.index("-") + 1
+    return text[:kept] + _permute_characters(p, "key", text[kept:], _alphabets(text[kept:]), forward)
+
+
 def _email(p: Permutation, text: str, forward: bool) -> str:
     # Only the top-level domain stays: a short host name may name its owner.
     kept = text.rindex(".")
@@ -238,14 +283,19 @@ def _account(p: Permutation, text: str, forward: bool) -> str | None:
 
 
 MAPPINGS: dict[str, Callable[[Permutation, str, bool], str | None]] = {
-    "email": _email, "secret": _secret, "address": _address, "date": _date, "phone": _phone,
+    "email": _email, "secret": _secret, "key": _key, "long_address": _long_address, "security": _security,
+    "address": _address, "date": _date, "phone": _phone,
     "account": _account, "card": _card}
 # One pattern finds numbers of every kind; text without a longer run of digits is skipped.
 # The look ahead rules out most places before any pattern is tried.
 _NUMBERS = re.compile(r"(?=[\d+(]|[A-Z]{2}[0-9])(?:" + "|".join(
-    f"(?P<{k}>{PATTERNS[k]})" for k in ("address", "date", "phone", "account", "card")) + ")")
+    f"(?P<{k}>{PATTERNS[k]})" for k in ("address", "security", "date", "phone", "account", "card")) + ")")
 _EMAILS = re.compile(f"(?P<email>{PATTERNS['email']})")
 _SECRETS = re.compile(f"(?P<secret>{PATTERNS['secret']})")
+_KEYS = re.compile(f"(?P<key>{PATTERNS['key']})")
+_LONG_ADDRESSES = re.compile(f"(?P<long_address>{PATTERNS['long_address']})")
+_MAY_HOLD_KEY = re.compile("A[KS]IA|sk-|gh[opsu]_|xox[abp]-")
+_MAY_HOLD_ADDRESS = re.compile("[0-9A-Fa-f]:[0-9A-Fa-f:]")
 _MAY_HOLD_NUMBER = re.compile(r"\d[\d./ ()-]{6}|[A-Z]{2}\d\d ?[A-Z0-9]{4}")
 
 
@@ -288,6 +338,10 @@ def pseudonymise(text: str, key: str = DEMO_KEY, forward: bool = True) -> tuple[
         text = replace(_NUMBERS, text)
     if "@" in text:
         text = replace(_EMAILS, text)
+    if _MAY_HOLD_KEY.search(text):
+        text = replace(_KEYS, text)
+    if _MAY_HOLD_ADDRESS.search(text):
+        text = replace(_LONG_ADDRESSES, text)
     return replace(_SECRETS, text), counts
 
 

@@ -40,6 +40,13 @@ def test_attachments_keep_their_place(spark):
     assert "".join(s.text for s in row.segments) == row.formatted
 
 
+def test_attachment_types_forge_no_control_string(spark):
+    parts = [(kind, None, "a", None, None, None, None) for kind in ("end", "start", "text|", "IMAGE", "image")]
+    df = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn int, role string, parts {PART_TYPE}")
+    row = format_conversations(df).select("formatted", read_turns(F.col("formatted")).alias("turns")).first()
+    assert row.formatted == "<|start|>user<|text|>" + "<|other|>" * 4 + "<|image|><|end|>" and len(row.turns) == 1
+
+
 def test_digests(spark):
     rows = [(1, 1, "assistant", "yes", "x"), (1, 0, "user", None, "x"), (1, 2, "assistant", "</s>", "x"),
             (2, 0, None, "y" * 100_000, None)]

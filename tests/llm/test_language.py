@@ -17,10 +17,10 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_odd_texts(spark, small_dir):
     network = learn_from_documents(table(spark, small_dir, "documents"), 500)
-    texts = [None, "", "123 --", "é", "the " * 60_000, "\x00\n", "😀"]
+    texts = [None, "", "123 --", "é", "the " * 60_000, "\x00\n", "😀", "² ½ ① Ⅷ"]
     df = spark.createDataFrame([(t, "zz") for t in texts], "text string, lang string")
     found = df.select(predictor(spark, network)("text").alias("p"), F.lit(1).alias("score")).collect()
-    assert [r.p.lang == "und" for r in found] == [True, True, True, False, False, True, True]
+    assert [r.p.lang == "und" for r in found] == [True, True, True, False, False, True, True, True]
     assert all(0 <= r.p.score <= 1 for r in found) and found[4].p.lang == "en"
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from flowlens.llm.pieces import Vocabulary, read_model, sample_pieces, sample_segmentations
+from flowlens.llm.pieces import Vocabulary, read_model, read_pieces, sample_pieces, sample_segmentations
 
 VOCABULARY = Vocabulary(read_model())
 
@@ -58,3 +58,12 @@ def test_documents(spark):
     assert all(len({c for _, c in found}) == max(n for n, _ in found) for found in cuts.values())
     assert len(cuts[0, ""]) == 1 and len(cuts[2, texts[5]]) == 2
     assert sample_pieces(df.where(F.lit(False))).count() == 0
+
+
+def test_a_table_of_pieces_reads_back(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    read = read_pieces(sample_pieces(docs)).groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
+    joined = docs.where("text is not null").join(read, "doc_id", "left").collect()
+    assert joined and all(r.texts == [r.text] for r in joined)
+    odd = spark.createDataFrame([(None, 1), ([], 2)], "pieces array<int>, text int")
+    assert [r.text for r in read_pieces(odd).collect()] == [None, ""]
