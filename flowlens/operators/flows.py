@@ -211,7 +211,7 @@ def service_flag_matrix(packets: DataFrame, gap_seconds: float = DEFAULT_GAP_SEC
     flows = directed_flows(packets, gap_seconds, chunk_seconds, keep=["packets"])
     return (flows.groupBy("service", "flag")
             .agg(F.count(F.lit(1)).alias("flows"),
-                 F.sum(F.col("src_bytes") + F.col("dst_bytes")).cast("long").alias("bytes"),
+                 F.sum((F.col("src_bytes") + F.col("dst_bytes")).cast("long")).alias("bytes"),
                  F.sum("packets").cast("long").alias("packets")))
 
 

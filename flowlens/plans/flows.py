@@ -260,7 +260,7 @@ def flow_state_timeline(spark: SparkSession, data_dir: str, bucket_seconds: int
     flows = flow_ops.directed_flows(packet_io.admit(_packets(spark, data_dir)))
     return (flows.groupBy(floor_time(F.col("captured_at"), bucket_seconds).alias("hour"), "flag")
             .agg(F.count(F.lit(1)).alias("flows"),
-                 F.sum(F.col("src_bytes") + F.col("dst_bytes")).cast("long").alias("bytes")))
+                 F.sum((F.col("src_bytes") + F.col("dst_bytes")).cast("long")).alias("bytes")))
 
 
 def flow_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
