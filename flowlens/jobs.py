@@ -75,4 +75,8 @@ BATCH_JOBS: dict[str, Job] = {
     "live_feature_drift": detection.live_feature_drift,
     "full_model_training": detection.full_model_training,
     "attack_type_detection": detection.attack_type_detection,
+    "beacon_detection": history.beacon_detection,
+    "alarm_threshold_choice": detection.alarm_threshold_choice,
+    "attack_kind_scoring": detection.attack_kind_scoring,
+    "anomaly_clusters": detection.anomaly_clusters,
 }

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,17 @@ def logistic_regression(features_col: str = "features", label_col: str = "label"
     return LogisticRegression(featuresCol=features_col, labelCol=label_col, family="binomial", **params)
 
 
+def fit_namer(rows: DataFrame, kind: str) -> PipelineModel:
+    """A forest that tells the ``kind`` of a record from its features.
+
+    It adds ``attack_kind`` and ``kind_probability``, and leaves the columns of other classifiers alone."""
+    # One more index, which no row has, lets the forest also learn from a single kind.
+    indexer = StringIndexer(inputCol=kind, outputCol="kind_label", handleInvalid="keep").fit(rows)
+    forest = random_forest(label_col="kind_label", predictionCol="kind_index", probabilityCol="kind_probability",
+                           rawPredictionCol="kind_votes").fit(indexer.transform(rows))
+    return PipelineModel(stages=[forest, IndexToString(inputCol="kind_index", outputCol="attack_kind", labels=indexer.labels)])
+
+
 def combine(preprocessing: PipelineModel, classifier_model) -> PipelineModel:
     """One artefact: the fitted preprocessing stages followed by the classifier."""
     return PipelineModel(stages=[*preprocessing.stages, classifier_model])
