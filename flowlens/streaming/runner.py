@@ -10,17 +10,32 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger("flowlens")
 
 
+# By default Spark judges late rows by the watermark of the batch before the previous one, which operators
+# that pass late results on to each other need.  None do here, so that the previous batch can decide.
+LATE_ROWS_SETTING = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
 def start(writer: DataStreamWriter, trigger_seconds: float | None = None) -> StreamingQuery:
     """Start a query that looks for new files every ``trigger_seconds`` until it is
-    stopped; without an interval it ends when the current files are done."""
-    if trigger_seconds:
-        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
-    return writer.trigger(availableNow=True).start()
+    stopped; without an interval it ends when the current files are done.
+
+    Rows later than the watermark that earlier micro-batches have reached are dropped.  A query keeps this rule
+    in its checkpoint; the session's own setting stays as it was."""
+    conf = SparkSession.active().conf
+    before = conf.get(LATE_ROWS_SETTING, None)
+    conf.set(LATE_ROWS_SETTING, "false")
+    try:
+        if trigger_seconds:
+            return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+        return writer.trigger(availableNow=True).start()
+    finally:
+        conf.unset(LATE_ROWS_SETTING) if before is None else conf.set(LATE_ROWS_SETTING, before)
 
 
 def run_to_end(query: StreamingQuery, poll_seconds: float = 0.5) -> list[dict]:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -82,22 +83,38 @@ def test_two_way_stream_equals_batch(spark, scratch):
     assert all(r["dst_bytes"] > 0 for r in streamed if r["protocol_type"] == "tcp")
 
 
-def test_late_packets_are_dropped_and_counted(spark, scratch):
-    # Spark filters late rows with the watermark of the previous micro-batch,
-    # so the late packet arrives two batches after the data that set it.
+def one_packet(packet_id, seconds):
+    return (packet_id, BASE + dt.timedelta(seconds=seconds), "10.9.9.9", "10.0.0.1", 1, 2, "TCP", 60,
+            False, True, False, False, False, False)
+
+
+@pytest.mark.parametrize("two_way", [False, True])
+def test_late_packets_are_dropped_and_counted(spark, scratch, two_way):
+    # A late packet counts in the batch that moves the watermark, and is dropped in the very next one.
     src = f"{scratch}/src"
-    add_file(spark, spark.createDataFrame(packet_rows(1, 5 * 3600), PACKET_SCHEMA), src, "p0")
-    add_file(spark, spark.createDataFrame(packet_rows(500, 5 * 3600 + 60), PACKET_SCHEMA), src, "p1")
-    late = [(999, BASE, "10.9.9.9", "10.0.0.1", 1, 2, "TCP", 60, False, True, False, False, False, False)]
-    add_file(spark, spark.createDataFrame(late, PACKET_SCHEMA), src, "p2")
+    first = [*packet_rows(1, 5 * 3600), one_packet(997, 0)]
+    add_file(spark, spark.createDataFrame(first, PACKET_SCHEMA), src, "p0")
+    late = [*packet_rows(500, 5 * 3600 + 60), one_packet(998, 4 * 3600 + 60), one_packet(999, 0), one_packet(996, 3600)]
+    add_file(spark, spark.createDataFrame(late, PACKET_SCHEMA), src, "p1")
     sflows.write_end_of_input(spark, src)
     report = sflows.run_flow_assembly(spark, src, f"{scratch}/out", f"{scratch}/ckpt", lateness="1 hour",
-                                      report=f"{scratch}/report")
-    assert report["dropped_late"] == 1
+                                      report=f"{scratch}/report", two_way=two_way)
+    assert report["dropped_late"] == 2
     per_batch = spark.read.parquet(f"{scratch}/report").orderBy("batch_id").collect()
-    assert sum(r["dropped_late"] for r in per_batch) == 1
-    assert [r["dropped_late"] for r in per_batch][2] == 1 and per_batch[2]["watermark"] is not None
-    assert 999 not in {r["flow_id"] for r in sflows.read_flow_output(spark, f"{scratch}/out").collect()}
+    assert sum(r["dropped_late"] for r in per_batch) == 2
+    assert per_batch[1]["dropped_late"] == 2 and per_batch[1]["watermark"] is not None
+    found = {r["flow_id"] for r in sflows.read_flow_output(spark, f"{scratch}/out").collect()}
+    assert {997, 998} <= found and not {996, 999} & found
+
+
+def test_late_verdicts_are_dropped_and_counted(spark, scratch):
+    src = f"{scratch}/src"
+    line = lambda i, time: (i, f'{{"captured_at": "2026-03-02T{time}+00:00", "prediction": 1, "protocol_type": "tcp"}}')
+    for name, rows in (("a", [line(1, "20:00:00"), line(2, "01:00:00")]), ("b", [line(3, "13:00:00"), line(4, "15:00:00")])):
+        add_file(spark, spark.createDataFrame(rows, sverd.LOG_LINE_SCHEMA), src, name)
+    sverd.write_end_of_log(spark, src)
+    assert sverd.run_verdict_buckets(spark, src, f"{scratch}/out", f"{scratch}/ckpt")["dropped_late"] == 1
+    assert sorted(r.captured_at.hour for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 15, 20]
 
 
 def flow_line_rows(spark, small_dir, files):
