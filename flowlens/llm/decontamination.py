@@ -8,7 +8,7 @@ are mapped back to word numbers and to offsets in the original text.
 
 The automaton is broadcast, so its size is checked: a benchmark of more than
 ``block_bytes`` of text is matched in several passes over the documents, with
-the findings of earlier passes kept in a written table.
+the findings of the passes before kept in a written table, of which only the newest stays.
 
 Null or wordless texts have no words and no findings.  Items without words match
 nothing; items without an id count as hits but are not listed.
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.shared import kept, table, written
+from flowlens.llm.shared import NewestTable, kept, table
 from flowlens.llm.words import release_memory, split_words
 
 WINDOW = 13
@@ -148,12 +148,13 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
     docs = docs.withColumn(column, F.lit(None).cast(FOUND))
+    passes = NewestTable("benchmark-findings")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         scan = _scanner(docs.sparkSession, [tuple(r) for r in rows], window)
         docs = docs.withColumn(column, scan(F.col(text), F.col(column)))
         if block < blocks - 1:
-            docs = written(docs, "benchmark-findings")
+            docs = passes.written(docs)
     return docs
 
 
