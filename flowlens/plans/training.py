@@ -304,10 +304,11 @@ def holdout_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The 20 scored rows with the smallest line ids are logged as a sample."""
     model = models.load(ensure_models(spark, data_dir).forest)
     test = conn_io.parse_connections(_lines(spark, data_dir), "test")
-    scored = models.scored_columns(model.transform(test)).select(
-        "line_id", "label", "prediction", "probability", "probability_attack", F.lit(FOREST).alias("model")).persist()
-    sample = (scored.orderBy("line_id").limit(20)
-              .select("line_id", "label", "prediction", vector_to_array("probability").alias("probability")))
-    for row in sample.collect():
+    out = run_folder(spark, "test-file-check")
+    models.scored_columns(model.transform(test)).select(
+        "line_id", "label", "prediction", vector_to_array("probability").alias("probability"), "probability_attack",
+        F.lit(FOREST).alias("model")).write.parquet(out)
+    scored = spark.read.parquet(out)
+    for row in scored.orderBy("line_id").limit(20).select("line_id", "label", "prediction", "probability").collect():
         log.info("holdout sample: %s", row.asDict())
     return ev.evaluation_report(scored, score=F.col("probability_attack"))
