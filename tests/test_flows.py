@@ -196,3 +196,14 @@ def test_flow_table_reports_admission(spark, small_dir, duck, scratch):
     got = spark.read.parquet(out + "_admission").first()
     want = duck.execute(jobs.PACKET_ADMISSION_REPORT_SQL).fetchone()
     assert (got["packets"], got["admitted"], got["dropped"]) == tuple(want)
+
+
+@pytest.mark.parametrize("two_way", [False, True])
+def test_large_captures_get_more_partitions(spark, monkeypatch, two_way):
+    admitted = pio.admit(packets(spark, [pkt(i, i % 97, sport=40000 + i % 7) for i in range(200)]))
+    columns = ["flow_id", "first_us", "last_us", "packets", "bytes"]
+    few = ops.sessions(admitted, two_way=two_way).select(*columns)
+    monkeypatch.setattr(ops, "PACKETS_PER_PARTITION", 10)
+    many = ops.sessions(admitted, two_way=two_way).select(*columns)
+    assert many.rdd.getNumPartitions() == 20
+    assert sorted(many.collect()) == sorted(few.collect())
