@@ -1,7 +1,9 @@
 """Damaged and unusual input lines, all made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowlens.functions.columns import with_json_object
 from flowlens.operators import models
 from flowlens.plans.training import in_training_layout
 from flowlens.sources import connections, exports, flow_records, metric_docs, prediction_log
@@ -49,6 +51,12 @@ def test_flow_line_types_count_at_the_top_only(spark):
     assert found == list(cases.values())
 
 
+def test_each_text_is_parsed_once(spark):
+    parsed = with_json_object(spark.createDataFrame([('{"a": 1}',)], "line string"), F.col("line"), "value")
+    assert parsed.columns == ["line", "value"]
+    assert parsed._jdf.queryExecution().analyzed().toString().count("try_parse_json(") == 1
+
+
 def test_metric_documents(spark):
     body = '{"forest": {"auc": %s, "accuracy": 1, "confusion_matrix": {"tp": 3, "fp": "4"}}}'
     bodies = [body % "0.5", body % '"NaN"', body % "NaN", (body % "0.5") * 2, body % "0.5" + "x",
