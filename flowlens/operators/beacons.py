@@ -7,7 +7,10 @@ A channel is all flows from one machine to one service of another.  A channel ma
 all flows, so the time since the flow before is found within stretches of time, and only the bounds of
 stretches are put together by channel.  Medians come from counts of equal intervals: the intervals of a
 channel add up to the time it spans, so that even in a year there can't be more than eight million different
-ones (in microseconds), however many flows there are."""
+ones (in microseconds), however many flows there are.
+
+All steps sort their rows.  ``partitions`` says in how many parts, if these are more than the session's
+number of shuffle partitions, so that the memory of a task does not grow with the capture."""
 
 from __future__ import annotations
 
@@ -16,23 +19,35 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.operators.flows import spread
+
 CHANNEL = ["src_ip", "dst_ip", "dport", "protocol_type"]
 MIN_FLOWS = 5
 MAX_JITTER = 0.1
 STRETCH_SECONDS = 3600
 
 
-def _with_intervals(flows: DataFrame, store: Callable[[DataFrame], DataFrame], stretch_seconds: int) -> DataFrame:
-    """The channel and start of every flow, and the time since the flow before; null for the first of a channel."""
+def _counted_intervals(flows: DataFrame, store: Callable[[DataFrame], DataFrame], stretch_seconds: int,
+                       partitions: int) -> DataFrame:
+    """How many flows of each channel came how long after the flow before, and the bounds of their starts.
+
+    The interval is null for the first flow of a channel."""
     stretch = [*CHANNEL, "stretch"]
     before = F.lag("first_us").over(Window.partitionBy(*stretch).orderBy("first_us"))
     rows = flows.select(*CHANNEL, "first_us", F.floor(F.col("first_us") / F.lit(stretch_seconds * 1_000_000)).alias("stretch"))
-    rows = store(rows.withColumn("interval", F.col("first_us") - before))
-    bounds = rows.groupBy(*stretch).agg(F.min("first_us").alias("first_us"), F.max("first_us").alias("last_us"))
-    before = F.lag("last_us").over(Window.partitionBy(*CHANNEL).orderBy("stretch"))
-    bounds = bounds.withColumn("interval", F.col("first_us") - before)
-    columns = [*CHANNEL, "first_us", "interval"]
-    return rows.where("interval IS NOT NULL").select(*columns).unionByName(bounds.select(*columns))
+    rows = spread(rows, partitions, stretch).withColumn("interval", F.col("first_us") - before)
+    # Counted within stretches first, equal intervals of a busy channel are few rows when they meet.
+    rows = store(rows.groupBy(*stretch, "interval").agg(
+        F.count(F.lit(1)).alias("flows"), F.min("first_us").alias("first_us"), F.max("first_us").alias("last_us")))
+    bounds = spread(rows, partitions, stretch).groupBy(*stretch).agg(
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("_end"))
+    before = F.lag("_end").over(Window.partitionBy(*CHANNEL).orderBy("stretch"))
+    firsts = spread(bounds, partitions, CHANNEL).select(
+        *CHANNEL, (F.col("first_us") - before).alias("interval"), F.lit(1).cast("long").alias("flows"),
+        "first_us", F.col("first_us").alias("last_us"))
+    counted = rows.where("interval IS NOT NULL").select(*firsts.columns).unionByName(firsts)
+    return spread(counted, partitions, [*CHANNEL, "interval"]).groupBy(*CHANNEL, "interval").agg(
+        F.sum("flows").alias("flows"), F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"))
 
 
 def _with_median(counted: DataFrame, value: Column, name: str) -> DataFrame:
@@ -47,16 +62,15 @@ def _with_median(counted: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 def beacons(flows: DataFrame, store: Callable[[DataFrame], DataFrame], min_flows: int = MIN_FLOWS,
-            max_jitter: float = MAX_JITTER, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
+            max_jitter: float = MAX_JITTER, stretch_seconds: int = STRETCH_SECONDS, partitions: int = 1) -> DataFrame:
     """One row per channel of at least ``min_flows`` flows, with the median time between flows and its jitter.
 
     Jitter is the median distance of these times from their median, as a share of it; it is null where
     the median is 0.  A channel with a jitter of at most ``max_jitter`` is a beacon.  ``flows`` has the
     channel's columns and first_us, the start in epoch microseconds.  ``store`` writes a DataFrame to a
     table and returns it; what it is given is read twice."""
-    counted = _with_intervals(flows, store, stretch_seconds).groupBy(*CHANNEL, "interval").agg(
-        F.count(F.lit(1)).alias("flows"), F.count("interval").alias("intervals"),
-        F.min("first_us").alias("first_us"), F.max("first_us").alias("last_us"))
+    counted = spread(_counted_intervals(flows, store, stretch_seconds, partitions), partitions, CHANNEL).withColumn(
+        "intervals", F.when(F.col("interval").isNotNull(), F.col("flows")).otherwise(F.lit(0)))
     counted = counted.withColumn("_flows", F.sum("flows").over(Window.partitionBy(*CHANNEL))).where(F.col("_flows") >= min_flows)
     counted = _with_median(counted, F.col("interval"), "twice")
     counted = _with_median(counted, F.abs(2 * F.col("interval") - F.col("twice")), "off")  # four times the distance

@@ -37,7 +37,16 @@ def test_equals_definition_with_a_busy_channel(spark, least, stretch):
     flows += [(f"m{rng.randrange(30)}", "server", rng.choice([53, 80]), "udp", rng.randrange(9) * 20_000_000) for _ in range(300)]
     flows += [("calm", "server", 80, "tcp", i * HOUR + rng.randrange(HOUR // 20)) for i in range(12)]
     flows += [("same", "server", 80, "tcp", 7)] * 6
-    assert rows(found(spark, flows, min_flows=least, stretch_seconds=stretch).collect()) == rows(expected(flows, least))
+    for partitions in (1, 70):
+        contacts = found(spark, flows, min_flows=least, stretch_seconds=stretch, partitions=partitions)
+        assert rows(contacts.collect()) == rows(expected(flows, least))
+
+
+def test_a_large_capture_is_sorted_in_more_partitions(spark):
+    stored = []
+    flows = spark.createDataFrame([(f"m{i}", "server", 80, "tcp", i) for i in range(500)], SCHEMA)
+    beacons(flows, lambda x: stored.append(x) or x, partitions=70)
+    assert stored[0].rdd.getNumPartitions() == 70
 
 
 def test_even_distances_have_no_jitter(spark):
