@@ -48,6 +48,17 @@ def packet_rows(start_id, start_sec, n_keys=6, per_key=5, step=2.0):
     return rows
 
 
+def test_large_micro_batches_are_spread_over_more_partitions(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    add_file(spark, spark.createDataFrame(packet_rows(1, 0), PACKET_SCHEMA), f"{scratch}/src", "p0")
+    sflows.write_end_of_input(spark, f"{scratch}/src")
+    more = int(before) + 3
+    sflows.run_flow_assembly(spark, f"{scratch}/src", f"{scratch}/flows", f"{scratch}/ckpt", partitions=more)
+    assert len([name for name in os.listdir(f"{scratch}/ckpt/state/0") if name.isdigit()]) == more
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sflows.read_flow_output(spark, f"{scratch}/flows").count() == 6
+
+
 def test_packet_stream_equals_batch_across_restart(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/flows", f"{scratch}/ckpt"
     chunks = [packet_rows(1, 0), packet_rows(100, 6), packet_rows(200, 30), packet_rows(300, 31)]
