@@ -1,6 +1,7 @@
 """Connection records, split, preprocessing and the two classifiers."""
 
 import os
+import re
 
 import pytest
 from pyspark.ml.feature import StringIndexer
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import features as feat
 from flowlens.plans import training as jobs
+from flowlens.schemas import CONTENT_FEATURES, HISTORY_FEATURES
 from flowlens.sources import connections as cio
 from tests.conftest import assert_same
 
@@ -35,6 +37,24 @@ def test_layout_checks(spark):
     assert sorted(r["line_id"] for r in rejects) == [3, 4, 5]
 
 
+@pytest.mark.parametrize("further", [None, HISTORY_FEATURES, CONTENT_FEATURES + HISTORY_FEATURES])
+def test_reading_records_stays_compiled(spark, capsys, further):
+    """The JVM leaves functions of over 8,000 bytes uncompiled, which makes reading three to five times slower."""
+    cio.parse_connections(lines(spark, [record()]), further=further).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_further_features_by_position(spark):
+    """Made-up records: each further field holds its own position, quoted, with an exponent or empty."""
+    names = CONTENT_FEATURES + HISTORY_FEATURES
+    fields = record().split(",")
+    fields[9:41] = [str(i) for i in range(9, 41)]
+    fields[9], fields[10], fields[11], fields[12] = '"9"', "1e1", "", '""'
+    out = cio.parse_connections(lines(spark, [",".join(fields)]), further=names).first()
+    assert [out[n] for n in names] == [9.0, 10.0, None, None, *[float(i) for i in range(13, 41)]]
+
+
 @pytest.mark.parametrize("raw,label", [("normal", 0), ("Normal", 1), ("normal.", 1), (" normal", 1),
                                        ("smurf", 1), ("", 1)])
 def test_binary_label(spark, raw, label):
