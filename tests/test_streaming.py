@@ -166,6 +166,38 @@ def test_flow_scoring_is_exactly_once_across_restart(spark, small_dir, scratch):
     assert sum(r["attacks_flagged"] for r in counts) == sum(r["prediction"] == 1 for r in batch)
 
 
+def sensor_folders(spark, scratch):
+    """Three folders of small sensor files, made up for the test; every file has one good and one bad line."""
+    good = '{"duration": 1.5, "src_bytes": 10, "dst_bytes": 0, "land": 0, "wrong_fragment": 0, "urgent": 0}'
+    folders = [f"{scratch}/src/{i}" for i in range(3)]
+    for n in range(5):
+        rows = [(10 * n, f"f{n}", BASE + dt.timedelta(minutes=n), good), (10 * n + 1, f"f{n}", BASE + dt.timedelta(minutes=n), "{cut"),
+                (10 * n + 2, f"f{n}", BASE + dt.timedelta(minutes=n), " ")]
+        add_file(spark, spark.createDataFrame(rows, sscore.FLOW_LINE_SCHEMA), folders[n // 2], f"{n:03d}")
+    return folders
+
+
+def test_folders_are_scanned_side_by_side(spark, scratch):
+    folders = sensor_folders(spark, scratch)
+    scan = lambda: sscore.run_flow_scan(spark, folders, f"{scratch}/out", f"{scratch}/ckpt")["batches"]
+    assert scan() == 5
+    assert scan() == 0
+    assert sorted(r["line_id"] for r in sscore.read_scan_records(spark, f"{scratch}/out").collect()) == [0, 10, 20, 30, 40]
+    rejects = sscore.read_scan_rejects(spark, f"{scratch}/out").collect()
+    assert sorted((r["line_id"], r["reason"], r["line"]) for r in rejects) == [
+        (10 * n + 1, "malformed", "{cut") for n in range(5)]
+
+
+def test_folders_scored_side_by_side_share_one_log(spark, small_dir, scratch):
+    model, out = ensure_models(spark, small_dir).forest, f"{scratch}/out"
+    report = sscore.run_flow_scoring_side_by_side(spark, sensor_folders(spark, scratch), model, out, f"{scratch}/ckpt")
+    assert [counts["flows_scored"] for _, counts in report["per_batch"]] == [1] * 5
+    assert sorted(r["line_id"] for r in sscore.read_log(spark, f"{out}/log").collect()) == [0, 10, 20, 30, 40]
+    assert sorted(r["line_id"] for r in spark.read.parquet(f"{out}/rejects").collect()) == [1, 11, 21, 31, 41]
+    counts = sscore.batch_counts(spark, out).orderBy("batch").collect()
+    assert [(r["batch"], r["file_name"], r["flows_scored"]) for r in counts] == [(n, f"f{n}", 1) for n in range(5)]
+
+
 def test_verdict_streams_equal_batch(spark, small_dir, scratch):
     lines = spark.read.parquet(f"{small_dir}/prediction_lines.parquet").select("line_id", "line")
     src = f"{scratch}/src"
